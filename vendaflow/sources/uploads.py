@@ -48,16 +48,30 @@ def pin(df: DataFrame, **exprs: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
 
 
+def parse_parallelism(spark) -> int:
+    """Partitions for per-file parsing: one per core at least.
+
+    Upload rows are few bytes per unit of CPU work, so size-based partition
+    coalescing would put every file into one task; an explicit partition
+    count keeps the files spread over all cores.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def pending_uploads(uploads: DataFrame) -> DataFrame:
     """One row per file_id whose every row is still in state 0.
 
-    Only the small (file_id, state) columns of processed rows are shuffled to
-    find ids that are no longer pending; the pending rows are shuffled once on
-    file_id, which both the anti-join and the de-duplication share.  Repeated
-    rows of a file keep the values of the earliest upload.
+    Only the small file_id column of processed rows is shuffled to find ids
+    that are no longer pending; the pending rows are hash-partitioned on
+    file_id once, and both the anti-join and the de-duplication reuse that
+    partitioning.  Repeated rows of a file keep the values of the earliest
+    upload.
     """
     done = uploads.where(F.col("state") != STATE_PENDING).select("file_id")
-    waiting = uploads.where(F.col("state") == STATE_PENDING).join(done, "file_id", "left_anti")
+    waiting = (uploads.where(F.col("state") == STATE_PENDING)
+               .repartition(parse_parallelism(uploads.sparkSession), "file_id")
+               .join(done, "file_id", "left_anti"))
     first = F.min(F.struct("uploaded_at", "file_name", "ExCompanyId", "payload")).alias("_f")
     return (waiting.groupBy("file_id").agg(first)
             .select("file_id", "_f.ExCompanyId", "_f.payload", "_f.file_name", "_f.uploaded_at"))
