@@ -13,11 +13,15 @@ def duplicate_uploads(uploads: DataFrame) -> DataFrame:
 
     Each payload is reduced to its SHA-256 digest where it is read, so every
     shuffle carries 32-byte keys instead of whole files; equal digests stand
-    for equal bytes.  Repeated rows of one file_id are one file.
+    for equal bytes.  Repeated rows of one file_id are one file, described by
+    its earliest upload with a payload (as the pending queue does).
     """
+    first = F.min(F.struct("uploaded_at", "file_name", TENANT, "_digest")).alias("_f")
     files = (uploads.where(F.col("payload").isNotNull())
-             .select("file_id", TENANT, F.sha2("payload", 256).alias("_digest"))
-             .groupBy("file_id").agg(F.min(TENANT).alias(TENANT), F.min("_digest").alias("_digest")))
+             .select("file_id", "uploaded_at", "file_name", TENANT,
+                     F.sha2("payload", 256).alias("_digest"))
+             .groupBy("file_id").agg(first)
+             .select("file_id", F.col(f"_f.{TENANT}").alias(TENANT), "_f._digest"))
     groups = (files.groupBy("_digest")
               .agg(F.min("file_id").alias("first_file_id"), F.count(F.lit(1)).alias("n_copies"))
               .where(F.col("n_copies") > 1))
@@ -50,8 +54,10 @@ def tenant_history(sales: DataFrame, tenant: int) -> DataFrame:
 
 
 DUPLICATE_UPLOADS_SQL = """
-WITH f AS (SELECT file_id, min(ExCompanyId) AS ExCompanyId, min(payload) AS payload
-           FROM uploads GROUP BY file_id),
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY file_id
+                                        ORDER BY uploaded_at, file_name NULLS FIRST) AS rn
+           FROM uploads WHERE payload IS NOT NULL),
+f AS (SELECT file_id, ExCompanyId, payload FROM r WHERE rn = 1),
 g AS (SELECT payload, min(file_id) AS first_file_id, count(*) AS n_copies
       FROM f WHERE payload IS NOT NULL GROUP BY payload HAVING count(*) > 1)
 SELECT file_id, ExCompanyId, first_file_id, n_copies FROM f JOIN g USING (payload)"""
