@@ -1,0 +1,2 @@
+"""Writers of the stored tables: sales, segments, metrics, statuses and
+quarantine, each idempotent under replay."""
