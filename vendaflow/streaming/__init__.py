@@ -1,0 +1 @@
+"""Continuous ingestion of the upload queue with Structured Streaming."""
