@@ -76,3 +76,24 @@ def test_cluster_centres_match_brute_force(spark, request, folder):
         g = got[key]
         assert g[1:] == (n, lo, hi), key
         assert abs(g[0] - centre) <= 1e-9 * max(1.0, abs(centre)), key
+
+
+def test_local_and_distributed_fits_agree(spark, sf001):
+    """Forcing every group through the distributed loop gives the same model
+    as the in-task path."""
+    from vendaflow.operators import segments as S
+    from vendaflow.operators.kmeans import fit_grouped_kmeans
+    from vendaflow.sources.tables import read_table
+    features = S.segmentable_features(read_table(spark, sf001, "sales_history")).checkpoint()
+    values = S.feature_values(features).select(*S.GROUP, "value")
+    desc = spark_col_is_recency()
+    local = fit_grouped_kmeans(values, S.GROUP, descending=desc)
+    spread = fit_grouped_kmeans(values, S.GROUP, descending=desc, local_max_distinct=0)
+    assert spread.rounds > 0
+    assert sorted(map(tuple, local.centres.collect())) == sorted(map(tuple, spread.centres.collect()))
+    assert sorted(map(tuple, local.model.collect())) == sorted(map(tuple, spread.model.collect()))
+
+
+def spark_col_is_recency():
+    from pyspark.sql import functions as F
+    return F.col("feature") == F.lit("recency")
