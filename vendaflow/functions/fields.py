@@ -5,6 +5,10 @@ is numeric, turn numbers written with either decimal mark into exact decimals,
 and parse date-times written ISO, month-first or day-first.  Anything that
 does not parse becomes null; nothing raises, so one bad value never fails a
 batch.
+
+Each helper takes a SQL expression (usually a column name) and returns Spark
+SQL text; ``col`` wraps it as a Column.  Writing the larger expressions as
+SQL text keeps plan construction to one call per expression.
 """
 
 from __future__ import annotations
@@ -12,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vendaflow.functions.numeric import MONEY
-
 # Optional sign, digits, optionally one ',' or '.' followed by more digits;
 # surrounding white space allowed.  '1.234,56' and 'abc' are not numeric.
 NUMBER_RE = r"^\s*([+-]?)([0-9]+)(?:[.,]([0-9]+))?\s*$"
@@ -27,74 +29,91 @@ ISO_DATE_RE = r"^\s*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME_RE + r"\s*$"
 SLASH_DATE_RE = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME_RE + r"\s*$"
 
 
-def is_numeric(text: Column) -> Column:
+def regex_literal(pattern: str) -> str:
+    """A raw SQL string literal holding ``pattern`` verbatim."""
+    if "'" in pattern:
+        raise ValueError("pattern must not contain a single quote")
+    return f"r'{pattern}'"
+
+
+_NUM = regex_literal(NUMBER_RE)
+
+
+def col(sql: str) -> Column:
+    return F.expr(sql)
+
+
+def is_numeric(x: str) -> str:
     """True when the text is a plain number (null text gives false)."""
-    return F.coalesce(text.rlike(NUMBER_RE), F.lit(False))
+    return f"coalesce(({x}) RLIKE {_NUM}, false)"
 
 
-def _part(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, NUMBER_RE, idx)
+def _part(x: str, idx: int) -> str:
+    return f"regexp_extract({x}, {_NUM}, {idx})"
 
 
-def measure(text: Column) -> Column:
+def measure(x: str) -> str:
     """Exact DECIMAL(18,2), rounded half-up (2.675 gives 2.68); null when the
     text is empty, not numeric or too large.
 
     Half-up at 2 places depends only on the third decimal digit, so the
     fraction is cut to 3 digits before rounding: no double rounding.
     """
-    frac3 = F.rpad(F.substring(_part(text, 3), 1, 3), 3, "0")
-    exact = F.concat(_part(text, 1), _part(text, 2), F.lit("."), frac3)
-    value = F.round(exact.try_cast("decimal(38,3)"), 2).try_cast(MONEY)
-    return F.when(is_numeric(text), value)
+    exact = (f"concat({_part(x, 1)}, {_part(x, 2)}, '.', "
+             f"rpad(substring({_part(x, 3)}, 1, 3), 3, '0'))")
+    return (f"CASE WHEN {is_numeric(x)} THEN "
+            f"try_cast(round(try_cast({exact} AS DECIMAL(38,3)), 2) AS DECIMAL(18,2)) END")
 
 
-def integer_part(text: Column) -> Column:
+def integer_part(x: str) -> str:
     """The numeric value truncated toward zero, as DECIMAL(38,0) (null when not
     numeric or beyond 38 digits)."""
-    return F.when(is_numeric(text),
-                  F.concat(_part(text, 1), _part(text, 2)).try_cast("decimal(38,0)"))
+    return (f"CASE WHEN {is_numeric(x)} THEN "
+            f"try_cast(concat({_part(x, 1)}, {_part(x, 2)}) AS DECIMAL(38,0)) END")
 
 
-def int_out_of_range(text: Column) -> Column:
+def int_out_of_range(x: str) -> str:
     """Numeric text whose integer part does not fit a 32-bit INT."""
-    whole = integer_part(text)
-    return is_numeric(text) & (whole.isNull() | (whole < F.lit(INT_MIN)) | (whole > F.lit(INT_MAX)))
+    whole = integer_part(x)
+    return (f"({is_numeric(x)} AND ({whole} IS NULL OR {whole} < {INT_MIN} "
+            f"OR {whole} > {INT_MAX}))")
 
 
-def order_number(text: Column) -> Column:
+def order_number(x: str) -> str:
     """INT truncated toward zero; null when empty, not numeric or outside INT."""
-    whole = integer_part(text)
-    return F.when((whole >= F.lit(INT_MIN)) & (whole <= F.lit(INT_MAX)), whole.cast("int"))
-
-
-def _timestamp(text: Column, pattern: str, year: int, month: int, day: int) -> Column:
-    g = [F.regexp_extract(text, pattern, i) for i in range(8)]
-    hour = F.when(g[4] == "", F.lit("0")).otherwise(g[4]).cast("int")
-    minute = F.when(g[5] == "", F.lit("0")).otherwise(g[5]).cast("int")
-    second = F.when(g[6] == "", F.lit("0")).otherwise(g[6])
-    micros = F.rpad(F.substring(g[7], 1, 6), 6, "0")
-    seconds = F.concat(second, F.lit("."), micros).cast("decimal(8,6)")
-    made = F.try_make_timestamp_ntz(
-        years=g[year].cast("int"), months=g[month].cast("int"), days=g[day].cast("int"),
-        hours=hour, mins=minute, secs=seconds)
+    whole = integer_part(x)
+    return f"CASE WHEN {whole} BETWEEN {INT_MIN} AND {INT_MAX} THEN CAST({whole} AS INT) END"
+
+
+def _timestamp(x: str, pattern: str, year: int, month: int, day: int) -> str:
+    p = regex_literal(pattern)
+
+    def g(i: int) -> str:
+        return f"regexp_extract({x}, {p}, {i})"
+
+    def or_zero(i: int) -> str:
+        return f"CASE WHEN {g(i)} = '' THEN '0' ELSE {g(i)} END"
+    seconds = (f"CAST(concat({or_zero(6)}, '.', rpad(substring({g(7)}, 1, 6), 6, '0')) "
+               f"AS DECIMAL(8,6))")
+    made = (f"try_make_timestamp_ntz(CAST({g(year)} AS INT), CAST({g(month)} AS INT), "
+            f"CAST({g(day)} AS INT), CAST({or_zero(4)} AS INT), CAST({or_zero(5)} AS INT), "
+            f"{seconds})")
     # A seconds field of 60 would roll over to the next minute; it is invalid.
-    return F.when(text.rlike(pattern) & (second.cast("int") < 60), made)
+    return f"CASE WHEN ({x}) RLIKE {p} AND CAST({or_zero(6)} AS INT) < 60 THEN {made} END"
 
 
-def parse_sale_time(text: Column) -> Column:
+def parse_sale_time(x: str) -> str:
     """First valid reading among ISO, month-first and day-first; else null.
     '05/06/2024' is May 6; '31/12/2024' can only be day-first."""
-    return F.coalesce(_timestamp(text, ISO_DATE_RE, 1, 2, 3),
-                      _timestamp(text, SLASH_DATE_RE, 3, 1, 2),
-                      _timestamp(text, SLASH_DATE_RE, 3, 2, 1))
+    return (f"coalesce({_timestamp(x, ISO_DATE_RE, 1, 2, 3)}, "
+            f"{_timestamp(x, SLASH_DATE_RE, 3, 1, 2)}, {_timestamp(x, SLASH_DATE_RE, 3, 2, 1)})")
 
 
-def round_to_minute(ts: Column) -> Column:
+def round_to_minute(ts: str) -> str:
     """Nearest whole minute (30 seconds and more round up), computed on the
     wall-clock fields so no time zone is involved.  May move the day, month or
     year; null when the result would leave the timestamp range."""
-    floor = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
-                                 F.minute(ts), F.lit(0))
-    return F.when(F.second(ts) >= 30, F.try_add(floor, F.expr("INTERVAL 1 MINUTE"))) \
-        .otherwise(floor)
+    floor = (f"make_timestamp_ntz(year({ts}), month({ts}), day({ts}), hour({ts}), "
+             f"minute({ts}), 0)")
+    return (f"CASE WHEN second({ts}) >= 30 THEN try_add({floor}, INTERVAL 1 MINUTE) "
+            f"ELSE {floor} END")

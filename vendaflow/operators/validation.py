@@ -27,29 +27,27 @@ MIN_COLUMNS = 13
 
 def _missing(names: list[str]) -> Column:
     """Names from ``names`` equal to no header cell, in the order given."""
-    return F.filter(F.array(*[F.lit(n) for n in names]),
-                    lambda n: ~F.array_contains(F.col("header"), n))
+    listed = ", ".join(f"'{n}'" for n in names)
+    return F.expr(f"filter(array({listed}), n -> NOT array_contains(header, n))")
 
 
-def _bad_number(value: Column) -> Column:
-    return value.isNotNull() & ~is_numeric(value)
+def _bad_number(value: str) -> str:
+    return f"({value} IS NOT NULL AND NOT {is_numeric(value)})"
 
 
-def n_bad_numbers(records: Column) -> Column:
+def n_bad_numbers() -> Column:
     """Present but non-numeric values of Total, Amount and Product Cost."""
-    def per_record(acc, r):
-        bad = F.lit(0).cast("bigint")
-        for h in NUMERIC_COLUMNS:
-            bad = bad + F.when(_bad_number(field(r, h)), 1).otherwise(0)
-        return acc + bad
-    return F.aggregate(records, F.lit(0).cast("bigint"), per_record)
+    per_record = " + ".join(f"CASE WHEN {_bad_number(field('r', h))} THEN 1 ELSE 0 END"
+                            for h in NUMERIC_COLUMNS)
+    return F.expr(f"aggregate(records, CAST(0 AS BIGINT), (acc, r) -> acc + {per_record})")
 
 
-def has_unsaveable_record(records: Column) -> Column:
+def has_unsaveable_record() -> Column:
     """Some record's Order Number is blank or not numeric, or its Discount
     Amount is present but not numeric: the original loader fails mid-file."""
-    return F.exists(records, lambda r: ~is_numeric(field(r, "Order Number"))
-                    | _bad_number(field(r, "Discount Amount")))
+    order = field("r", "Order Number")
+    return F.expr(f"exists(records, r -> NOT {is_numeric(order)} "
+                  f"OR {_bad_number(field('r', 'Discount Amount'))})")
 
 
 def missing_columns_message(missing: Column) -> Column:
@@ -62,11 +60,11 @@ def with_checks(files: DataFrame) -> DataFrame:
     """Add n_bad, missing (all 13), the two missing subsets and save_error."""
     return pin(
         files,
-        n_bad=F.coalesce(n_bad_numbers(F.col("records")), F.lit(0)),
+        n_bad=F.coalesce(n_bad_numbers(), F.lit(0)),
         missing=_missing(REQUIRED_HEADERS),
         _missing_load=_missing(LOAD_COLUMNS),
         _missing_named=_missing(NAMED_COLUMNS),
-        save_error=F.coalesce(has_unsaveable_record(F.col("records")), F.lit(False)))
+        save_error=F.coalesce(has_unsaveable_record(), F.lit(False)))
 
 
 def with_verdict(checked: DataFrame) -> DataFrame:

@@ -73,3 +73,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     # Keep the scheme-less form for local paths; other schemes pass through.
     parent = os.path.dirname(base) if base.count("/") > 1 else base
     return f"{parent}/vendaflow-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` (cutting its lineage) while computing it only once.
+
+    An eager checkpoint runs one job to count and a second to write the
+    checkpoint files, recomputing the input; caching it for the duration
+    makes the second job read the cache instead.
+    """
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

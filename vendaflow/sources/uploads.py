@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendaflow.functions.fields import regex_literal
 from vendaflow.schemas import REQUIRED_HEADERS, STATE_PENDING
 
 # One record: runs of unquoted characters other than line breaks, or quoted
@@ -34,6 +35,7 @@ RECORD_RE = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
 # field ending at a separator or the end, else everything up to the next ';'.
 FIELD_RE = r';(?:"(?:[^"]|"")*+"(?=;|$)|[^;]*+)'
 BLANK_RE = r"^\s*$"
+BOM_RE = r"^\x{FEFF}"
 BASE64_RE = r"^[A-Za-z0-9+/]*={0,2}$"
 
 
@@ -93,17 +95,18 @@ def decode_payloads(pending: DataFrame) -> DataFrame:
         F.length(raw).cast("bigint").alias("n_bytes"))
 
 
-def _unquote(field: Column) -> Column:
-    value = F.substring(field, 2, 1 << 30)
-    quoted = value.startswith('"') & value.endswith('"') & (F.length(value) >= 2)
-    inner = F.replace(F.substring(value, 2, F.length(value) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(value)
+def split_fields(record: str) -> str:
+    """SQL: the record's fields as written, quotes removed ('' when empty).
 
-
-def split_fields(record: Column) -> Column:
-    """The record's fields as written, quotes removed (empty fields are '')."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(FIELD_RE), 0),
-                       _unquote)
+    Records without any quote character, the common case, take a plain
+    split; only quoted records go through the quote-aware matcher.
+    """
+    unquote = ("f -> CASE WHEN substring(f, 2) LIKE '\"%\"' AND length(f) >= 3 "
+               "THEN replace(substring(f, 3, length(f) - 3), '\"\"', '\"') "
+               "ELSE substring(f, 2) END")
+    quoted = (f"transform(regexp_extract_all(concat(';', {record}), "
+              f"{regex_literal(FIELD_RE)}, 0), {unquote})")
+    return f"CASE WHEN instr({record}, '\"') = 0 THEN split({record}, ';', -1) ELSE {quoted} END"
 
 
 def parse_files(decoded: DataFrame) -> DataFrame:
@@ -114,34 +117,33 @@ def parse_files(decoded: DataFrame) -> DataFrame:
     (some record has more fields than the header), ``readable`` and
     ``pos_<n>`` for each required header n (1-based, 0 when absent).
     """
-    text = F.regexp_replace(F.col("text"), "^﻿", "")
-    lines = F.filter(F.regexp_extract_all(text, F.lit(RECORD_RE), 0), lambda r: ~r.rlike(BLANK_RE))
-    parsed = pin(decoded, _all=F.transform(lines, split_fields))
-    parsed = parsed.withColumn("header", F.coalesce(F.try_element_at("_all", F.lit(1)),
-                                                    F.array().cast("array<string>")))
-    parsed = parsed.withColumn(
-        "records", F.slice("_all", 2, F.greatest(F.size("_all") - 1, F.lit(0)))).drop("_all")
-    n_columns = F.size("header")
+    text = f"regexp_replace(text, {regex_literal(BOM_RE)}, '')"
+    lines = (f"filter(regexp_extract_all({text}, {regex_literal(RECORD_RE)}, 0), "
+             f"r -> NOT r RLIKE {regex_literal(BLANK_RE)})")
+    parsed = pin(decoded, _all=F.expr(f"transform({lines}, r -> {split_fields('r')})"))
+    parsed = parsed.withColumn("header", F.expr(
+        "coalesce(try_element_at(_all, 1), CAST(array() AS ARRAY<STRING>))"))
+    parsed = parsed.withColumn("records", F.expr("slice(_all, 2, greatest(size(_all) - 1, 0))")) \
+        .drop("_all")
     parsed = pin(
-        parsed, n_columns=n_columns.cast("int"),
-        n_records=F.size("records").cast("int"),
-        overlong=F.exists("records", lambda r: F.size(r) > n_columns),
-        **{position_column(h): F.array_position("header", F.lit(h)).cast("int")
+        parsed, n_columns=F.expr("CAST(size(header) AS INT)"),
+        n_records=F.expr("CAST(size(records) AS INT)"),
+        overlong=F.expr("exists(records, r -> size(r) > size(header))"),
+        **{position_column(h): F.expr(f"CAST(array_position(header, '{h}') AS INT)")
            for h in REQUIRED_HEADERS})
-    readable = F.col("text").isNotNull() & ~F.coalesce(F.col("overlong"), F.lit(False))
-    return parsed.withColumn("readable", readable)
+    return parsed.withColumn("readable", F.expr("text IS NOT NULL AND NOT coalesce(overlong, false)"))
 
 
 def position_column(header: str) -> str:
     return "pos_" + header.replace(" ", "_")
 
 
-def field(record: Column, header: str) -> Column:
-    """A record's value under ``header``: null when the column is absent, the
-    record is short, or the field is empty."""
-    pos = F.col(position_column(header))
-    value = F.try_element_at(record, F.greatest(pos, F.lit(1)))
-    return F.when((pos > 0) & (value != ""), value)
+def field(record: str, header: str) -> str:
+    """SQL: a record's value under ``header``; null when the column is absent,
+    the record is short, or the field is empty."""
+    pos = position_column(header)
+    value = f"try_element_at({record}, greatest({pos}, 1))"
+    return f"CASE WHEN {pos} > 0 AND {value} != '' THEN {value} END"
 
 
 def read_upload_files(uploads: DataFrame) -> DataFrame:
