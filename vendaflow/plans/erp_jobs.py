@@ -67,3 +67,24 @@ def erp_monthly_metrics(spark: SparkSession, tables_dir: str,
     """Every accounting month extracted, then metrics by sale month (DATA)."""
     extract = E.erp_extract(read_erp(spark, tables_dir), year=None, month=None)
     return M.monthly_metrics(E.extract_as_sales(extract, tenant))
+
+
+def erp_roundtrip_ingest(spark: SparkSession, tables_dir: str,
+                         tenant: int = DEFAULT_TENANT) -> DataFrame:
+    """The January 2020 extract written as upload files per branch, landed as
+    pending uploads of ``tenant`` and loaded: the sales lines the loader keeps
+    (Item Order Number is not a sales column and is ignored)."""
+    import datetime as dt
+
+    from vendaflow.operators import conform as C
+    from vendaflow.operators import validation as V
+    from vendaflow.schemas import SALES_COLUMNS
+    from vendaflow.session import work_dir
+    from vendaflow.sinks.csv_export import uploads_from_files, write_sales_csv
+    from vendaflow.sources import uploads as U
+
+    folder = work_dir(spark, "erp-export")
+    write_sales_csv(E.erp_extract(read_erp(spark, tables_dir)), folder, partition_by="Company Code")
+    uploads = uploads_from_files(spark, folder, tenant, dt.datetime.now())
+    judged = V.judge_files(U.read_upload_files(uploads))
+    return C.loaded_lines(C.accepted_lines(judged)).select(*SALES_COLUMNS)
