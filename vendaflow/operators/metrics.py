@@ -209,3 +209,14 @@ SELECT * FROM (
   FROM new FULL OUTER JOIN p
     ON new.ExCompanyId = p.ExCompanyId AND new.Year = p.Year AND new.Month = p.Month)
 WHERE change IS NOT NULL"""
+
+# Fresh months replace every stored row of the same key; other rows stay.
+# (updated_at of fresh rows is the run time and is left out here.)
+UPSERT_MONTHLY_METRICS_SQL = """
+WITH new AS (""" + MONTHLY_METRICS_SQL + """)
+SELECT * FROM new
+UNION ALL
+SELECT p.ExCompanyId, p.Year, p.Month, p.ItemsSold, p.TotalSales, p.MediumTicket, p.OrderCount
+FROM metrics_prior p
+WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.ExCompanyId = p.ExCompanyId
+                  AND n.Year = p.Year AND n.Month = p.Month)"""
