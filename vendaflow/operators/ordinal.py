@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendaflow.session import materialize
+
 
 def with_sorted_position(df: DataFrame, group_cols: list[str], value_col: str,
                          position_col: str = "position") -> DataFrame:
@@ -24,10 +26,9 @@ def with_sorted_position(df: DataFrame, group_cols: list[str], value_col: str,
     and the positions deterministic even when a task is recomputed.
     """
     keys = [*group_cols, value_col]
-    ordered = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-               .withColumn("_block", F.spark_partition_id())
-               .withColumn("_row", F.monotonically_increasing_id())
-               .persist())
+    ordered = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                          .withColumn("_block", F.spark_partition_id())
+                          .withColumn("_row", F.monotonically_increasing_id()))
     blocks = (ordered.groupBy(*group_cols, "_block")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")))
     before = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(

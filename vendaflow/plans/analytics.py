@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vendaflow.operators import metrics as M
 from vendaflow.operators import rfm as R
 from vendaflow.operators import segments as S
+from vendaflow.session import materialize
 from vendaflow.sources.tables import read_table
 
 
@@ -84,7 +85,7 @@ def segmentable_tenants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = S.segmentable_features(_sales(spark, tables_dir)).checkpoint()
+    features = materialize(S.segmentable_features(_sales(spark, tables_dir)))
     return S.fit_rfm_clusters(features).centres
 
 
