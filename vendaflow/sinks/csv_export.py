@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, TimestampNTZType, TimestampType
 
+from vendaflow.functions.times import ntz
 from vendaflow.schemas import STATE_PENDING
 
 
@@ -60,7 +61,7 @@ def uploads_from_files(spark: SparkSession, path: str, tenant: int,
         F.lit(tenant).cast("int").alias("ExCompanyId"),
         F.regexp_replace(F.base64("content"), r"[\r\n]", "").alias("payload"),
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.lit(uploaded_at).cast("timestamp_ntz").alias("uploaded_at"),
+        ntz(uploaded_at).alias("uploaded_at"),
         F.lit(STATE_PENDING).alias("state"),
         F.lit(None).cast("string").alias("message"),
         F.lit(None).cast("timestamp_ntz").alias("processed_date"))
