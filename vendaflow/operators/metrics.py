@@ -49,8 +49,8 @@ def monthly_total_sales(sales: DataFrame) -> DataFrame:
 
 
 def monthly_items_sold(sales: DataFrame, items_col: str = "Amount") -> DataFrame:
-    """Quantity sold per month.  ``items_col='Total'`` reproduces the original
-    loader, which stored revenue under this name."""
+    """Quantity sold per month.  ``items_col='Total'`` sums revenue under this
+    name instead, matching metrics tables kept in that layout."""
     return (dated_lines(sales, items_col).groupBy(*MONTH_KEY)
             .agg(money_sum(items_col).alias("ItemsSold")))
 

@@ -16,8 +16,8 @@ from vendaflow.schemas import (MESSAGE_COLUMN_COUNT, MESSAGE_EMPTY, MESSAGE_LOAD
                                MESSAGE_SAVE_ERROR, REQUIRED_HEADERS, STATE_OK)
 from vendaflow.sources.uploads import field, pin
 
-# Columns whose absence makes the original loader fail while reading the file
-# (state 113), and the three whose absence it reports by name (state 112).
+# Columns without which a file cannot be read for loading (state 113), and the
+# three whose absence is reported by name (state 112).
 LOAD_COLUMNS = ["Company Code", "Employee", "Product Category", "Product", "Client",
                 "Client City", "Sale Date Time", "Product Cost", "Amount", "Total"]
 NAMED_COLUMNS = ["Order Number", "Discount Amount", "Form of payment"]
@@ -44,7 +44,7 @@ def n_bad_numbers() -> Column:
 
 def has_unsaveable_record() -> Column:
     """Some record's Order Number is blank or not numeric, or its Discount
-    Amount is present but not numeric: the original loader fails mid-file."""
+    Amount is present but not numeric: such a file cannot be saved (state 114)."""
     order = field("r", "Order Number")
     return F.expr(f"exists(records, r -> NOT {is_numeric(order)} "
                   f"OR {_bad_number(field('r', 'Discount Amount'))})")
