@@ -65,6 +65,7 @@ def _upload_rows(spark, files):
                                        "message string, processed_date timestamp_ntz")
 
 
+# A made-up upload file: the header and one line of invented sales.
 HEADER = ("Company Code;Order Number;Employee;Product;Product Category;Client;Client City;"
           "Sale Date Time;Product Cost;Discount Amount;Amount;Total;Form of payment")
 LINE = "1;101;Rui;Café;Mercearia;Fabio;Natal;2020-01-01 12:00:00;6,00;0,00;1,00;10,00;1"
@@ -79,6 +80,8 @@ def without(*names):
 
 
 def test_edge_case_verdicts(spark):
+    # Made-up files for the test, several deliberately corrupted (bad base64,
+    # Latin-1 bytes, an extra field, missing columns, unsaveable values).
     cases = {
         1: HEADER + "\n" + LINE,
         2: "﻿" + HEADER + "\r\n\r\n" + LINE + "\r\n",
@@ -110,6 +113,7 @@ def test_edge_case_verdicts(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up lines for the test, each broken in one way.
     body = [
         LINE.replace("2020-01-01 12:00:00", "junk"),
         LINE.replace("2020-01-01 12:00:00", "2080-01-01 10:00"),
