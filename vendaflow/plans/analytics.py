@@ -6,12 +6,15 @@ folder, so its work grows with the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vendaflow.operators import metrics as M
 from vendaflow.operators import rfm as R
 from vendaflow.operators import segments as S
-from vendaflow.session import materialize
+from vendaflow.session import materialize, work_dir
+from vendaflow.sinks.store import Store
 from vendaflow.sources.tables import read_table
 
 
@@ -44,7 +47,13 @@ def monthly_average_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.monthly_metrics(_sales(spark, tables_dir))
+    """Fresh metrics over the whole history, upserted into the metrics table
+    (seeded from the stored metrics) by (tenant, year, month)."""
+    fresh = materialize(M.monthly_metrics(_sales(spark, tables_dir)))
+    store = Store(spark, work_dir(spark, "monthly-metrics"))
+    store.load_metrics_snapshot(read_table(spark, tables_dir, "metrics_prior"))
+    store.upsert_metrics(fresh, dt.datetime.now().replace(microsecond=0))
+    return fresh
 
 
 def approx_monthly_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +111,11 @@ def revenue_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.rfm_segments(_sales(spark, tables_dir))
+    """Client segments of every tenant, written to the segment table (each
+    tenant's rows replaced) and returned as stored."""
+    store = Store(spark, work_dir(spark, "segments"))
+    store.replace_segments(S.rfm_segments(_sales(spark, tables_dir)))
+    return store.segments()
 
 
 def score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
