@@ -130,3 +130,10 @@ def test_quarantine_reasons(spark):
                        4: "null_measure", 5: "too_long"}
     loaded = {r.line_no: r.Client for r in C.loaded_lines(accepted).collect()}
     assert loaded == {6: "D'Avila", 7: None}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_pending_uploads_against_sql(spark, request, folder):
+    from tests.oracle import assert_same_rows
+    path = request.getfixturevalue(folder)
+    assert_same_rows(J.pending_uploads(spark, path), path, U.PENDING_UPLOADS_SQL)

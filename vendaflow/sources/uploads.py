@@ -160,3 +160,15 @@ def records_of(files: DataFrame, keep: Column | None = None) -> DataFrame:
     return chosen.select("file_id", "ExCompanyId", *pos_cols,
                          F.posexplode("records").alias("_pos", "fields")) \
         .withColumn("line_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
+
+
+# Reference SQL (DuckDB dialect): pending files, a repeated file described by
+# its earliest upload row.
+PENDING_UPLOADS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY uploaded_at NULLS FIRST,
+                               file_name NULLS FIRST, ExCompanyId NULLS FIRST,
+                               payload NULLS FIRST) AS rn
+  FROM uploads WHERE state = 0)
+SELECT file_id, ExCompanyId, payload, file_name, uploaded_at FROM r
+WHERE rn = 1 AND file_id NOT IN (SELECT file_id FROM uploads WHERE state <> 0)"""
