@@ -51,8 +51,8 @@ def monthly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     (seeded from the stored metrics) by (tenant, year, month)."""
     fresh = materialize(M.monthly_metrics(_sales(spark, tables_dir)))
     store = Store(spark, work_dir(spark, "monthly-metrics"))
-    store.load_metrics_snapshot(read_table(spark, tables_dir, "metrics_prior"))
-    store.upsert_metrics(fresh, dt.datetime.now().replace(microsecond=0))
+    store.create_metrics(read_table(spark, tables_dir, "metrics_prior"), fresh,
+                         dt.datetime.now().replace(microsecond=0))
     return fresh
 
 
