@@ -97,3 +97,39 @@ def test_local_and_distributed_fits_agree(spark, sf001):
 def spark_col_is_recency():
     from pyspark.sql import functions as F
     return F.col("feature") == F.lit("recency")
+
+
+def test_score_profile_and_segment_summary(spark, sf001):
+    """Both reports recomputed in plain Python from the segment rows."""
+    from collections import defaultdict
+    from decimal import Decimal
+    from vendaflow.operators import segments as S
+    from vendaflow.sources.tables import read_table
+    segments = S.rfm_segments(read_table(spark, sf001, "sales_history")).cache()
+    rows = segments.collect()
+    by_score = defaultdict(list)
+    by_segment = defaultdict(list)
+    for r in rows:
+        by_score[(r.ExCompanyId, r.OverallScore)].append(r)
+        by_segment[(r.ExCompanyId, r.Segment)].append(r)
+    profile = {(r.ExCompanyId, r.OverallScore): r for r in S.score_profile(segments).collect()}
+    assert profile.keys() == by_score.keys()
+    for key, members in by_score.items():
+        p = profile[key]
+        assert p.n_clients == len(members)
+        assert abs(p.mean_recency - sum(m.Recency for m in members) / len(members)) < 1e-9
+        assert abs(p.mean_total - float(sum(m.Total for m in members)) / len(members)) < 1e-6
+    summary = {(r.ExCompanyId, r.Segment): r for r in S.segment_summary(segments).collect()}
+    assert summary.keys() == by_segment.keys()
+    tenant_total = defaultdict(Decimal)
+    for r in rows:
+        tenant_total[r.ExCompanyId] += r.Total
+    for key, members in by_segment.items():
+        s = summary[key]
+        revenue = sum(m.Total for m in members)
+        assert s.n_clients == len(members) and s.revenue == revenue
+        total = tenant_total[key[0]]
+        if total == 0:
+            assert s.revenue_share is None
+        else:
+            assert abs(s.revenue_share - float(revenue) / float(total)) < 1e-9
