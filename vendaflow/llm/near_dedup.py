@@ -6,11 +6,11 @@ single hash of each shingle; empty bins borrow from a bin picked by a fixed
 random sequence (optimal densification).  Bands of these values are buckets.
 
 A bucket is not expanded into pairs.  One member, the centre, is compared with
-all others (a star), and links are confirmed on whole sets.  The centre is then
-done with.  If what is left of the bucket still falls into several components,
-further centres follow, twice as many in each round.  So every two members end
-up compared or already connected, while a bucket of mutual copies costs one
-star."""
+all others (a star), and links are confirmed on whole sets.  That connects a
+bucket of mutual copies.  Where the rest of a bucket still falls into several
+components, members of different components are compared on their whole sets as
+well, in tiles of bounded size that return links only.  So no link is lost to
+the choice of the centre."""
 
 from __future__ import annotations
 
@@ -29,6 +29,7 @@ from vendaflow.session import materialize
 
 BANDS = 36
 ROWS_PER_BAND = 6
+TILE_SHINGLES = 1 << 19
 
 
 class OnePermutation:
@@ -131,34 +132,68 @@ def _linked(docs: DataFrame, classes: DataFrame, scratch: Scratch, shingle_words
     if crowded.isEmpty():
         return None
     sets = scratch.keep(_wanted_sets(docs, crowded.select("id").distinct(), shingle_words)
-                        .dropDuplicates(["id"]))
+                        .dropDuplicates(["id"]).join(classes.select("id", "keys"), "id"))
     # The member that meets most others is the likeliest original of its copies.
     weight = crowded.groupBy("id").agg(F.sum("size").alias("weight"))
-    active = scratch.keep(crowded.drop("size").join(weight, "id").withColumn("root", F.col("id")))
-    links, roots, centres_per_bucket = None, None, 1
-    while True:
-        centres = (active.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(centres_per_bucket)).alias("part"))
-                   .agg(F.max(F.struct("weight", (-F.col("id")).alias("order"), "id", "n", "root")).alias("c"))
-                   .select("key", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n"),
-                           F.col("c.root").alias("centre_root")))
-        pairs = (active.join(centres, "key")
-                 .filter((F.col("root") != F.col("centre_root"))
-                         & (100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n")))
-                 .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
-        new = scratch.keep(_confirmed(pairs, sets, percent))
-        links = new if links is None else links.unionByName(new)
-        roots = connected_components(links, scratch)
-        links = roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
-        rest = (active.drop("root")
-                .join(centres.select("key", F.col("centre").alias("id")), ["key", "id"], "left_anti")
-                .join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
-        rest = scratch.keep(rest)
-        split = (rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                 .filter("low < high").select("key"))
-        active = scratch.keep(rest.join(split, "key", "left_semi"))
-        if active.isEmpty():
-            return roots
-        centres_per_bucket *= 2
+    members = scratch.keep(crowded.drop("size").join(weight, "id"))
+    centres = (members.groupBy("key")
+               .agg(F.max(F.struct("weight", (-F.col("id")).alias("order"), "id", "n")).alias("c"))
+               .select("key", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n")))
+    star = (members.join(centres, "key")
+            .filter((F.col("id") != F.col("centre"))
+                    & (100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n")))
+            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
+    links = scratch.keep(_confirmed(star, sets, percent))
+    roots = connected_components(links, scratch)
+    rest = (members.join(centres, "key").filter("id <> centre").select("key", "id", "n")
+            .join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+    split = (rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                     F.sum("n").alias("shingles"))
+             .filter("low < high").select("key", "shingles"))
+    more = scratch.keep(_links_between_components(rest.join(split, "key"), sets, percent))
+    if more.isEmpty():
+        return roots
+    return connected_components(
+        more.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))), scratch)
+
+
+def _links_between_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one bucket that are in different components.
+
+    A large bucket is dealt into parts, and every two parts meet in a tile, so
+    a task holds two parts at a time.  A pair that shares several buckets is
+    compared in the one of its first common band."""
+    parts = F.ceil(F.col("shingles") / TILE_SHINGLES)
+    tiles = (members.withColumn("part", F.pmod(F.xxhash64("id"), parts))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+             .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                     "id", "n", "root")
+             .join(sets, "id"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.combine_chunks()
+        ids, n, root = (tile.column(c).to_numpy() for c in ("id", "n", "root"))
+        keys = tile.column("keys").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        band = int(np.flatnonzero(keys[0] == tile.column("key")[0].as_py())[0])
+        hashes = tile.column("hashes").combine_chunks().flatten().to_numpy()
+        stops = np.cumsum(n)
+        links = []
+        for i in range(len(ids) - 1):
+            later = np.arange(i + 1, len(ids))
+            later = later[(root[later] != root[i])
+                          & (100 * np.minimum(n[later], n[i]) >= percent * np.maximum(n[later], n[i]))]
+            later = later[(keys[later, :band] != keys[i, :band]).all(axis=1)]
+            own = np.sort(hashes[stops[i] - n[i]:stops[i]])
+            for k in later:
+                other = hashes[stops[k] - n[k]:stops[k]]
+                at = np.searchsorted(own, other)
+                common = int((own[np.minimum(at, len(own) - 1)] == other).sum())
+                if 100 * common >= percent * (n[i] + n[k] - common):
+                    links.append((min(ids[i], ids[k]), max(ids[i], ids[k])))
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return tiles.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def label_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *,
@@ -178,8 +213,7 @@ def label_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         signed = scratch.keep(signatures(plain, shingle_words, bands, rows))
         classes = scratch.keep(
             signed.filter("n > 0").groupBy("set_a", "set_b", "n")
-            .agg(F.min(F.struct("id", "keys")).alias("least"), F.min("id").alias("lowest"))
-            .select("set_a", "set_b", "n", F.col("lowest").alias("id"), "least.keys"))
+            .agg(F.min("id").alias("id"), F.first("keys").alias("keys")))
         roots = _linked(plain, classes.filter("id is not null"), scratch, shingle_words, percent)
         named = classes.select("set_a", "set_b", "n", "id")
         named = (named.withColumn("component_id", F.col("id")) if roots is None else
