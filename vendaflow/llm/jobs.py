@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vendaflow.llm import exact_dedup, near_dedup, url_filter
+from vendaflow.llm import (
+    decontaminate, exact_dedup, language, near_dedup, pieces, quality, toxicity, url_filter, warc)
+from vendaflow.llm.scratch import Scratch
+from vendaflow.session import materialize
 from vendaflow.sources.tables import read_table
 
 
@@ -27,3 +33,65 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a quarter of them is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = language.in_fold(F.col("doc_id"), 4, 2)
+    model = language.learn_languages(docs.filter(~held_out))
+    return language.identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = language.in_fold(F.col("doc_id"), 3, 1)
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").filter(~held_out)
+    model = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return decontaminate.find_benchmark_items(read_table(spark, tables_dir, "documents"),
+                                              read_table(spark, tables_dir, "benchmark"))
+
+
+MIN_TOP_PROBABILITY = 0.3
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.OrdinalModel:
+    """The quality model of the rated documents."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    return quality.learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected quality grade of every document and whether it is good enough to train on."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    graded = quality.grade_texts(docs, quality_model(spark, docs, tables_dir)).drop("text")
+    return graded.withColumn("kept", F.col("top_probability") >= MIN_TOP_PROBABILITY)
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC files in the shared folder and list the records read back."""
+    with Scratch(spark, "page-archive") as scratch:
+        folder = f"{scratch.folder}/warc"
+        warc.write_archive(read_table(spark, tables_dir, "pages"), folder)
+        return materialize(warc.read_archive(spark, folder, with_payload=False).drop("url"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether they decode to the same text.
+
+    The model is a SentencePiece file; by default the one in ``TOKENIZER_DIR``."""
+    model = pieces.read_model(spark, model_path or default_piece_model())
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = pieces.decode_tokens(pieces.encode_texts(docs, model), model)
+    return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
+                          (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
+
+
+def default_piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -231,4 +231,4 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Rows that repeat the id which stays are left as they are; remove exact
     duplicates first.  Rows with a null id stay."""
     dropped = label_near_duplicates(docs, doc_id, text, **options).filter("not kept").select(F.col("doc_id").alias(doc_id))
-    return docs.join(dropped, doc_id, "left_anti")
+    return docs.join(dropped, doc_id, "left_anti").select(docs.columns)

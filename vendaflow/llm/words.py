@@ -16,6 +16,9 @@ BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Everything in ASCII but letters, for words without punctuation and digits.
+NOT_LETTERS = np.arange(256) < 128
+NOT_LETTERS[[*range(65, 91), *range(97, 123)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -50,13 +53,13 @@ class Block:
     data: np.ndarray     # uint8, all bytes
     bounds: np.ndarray   # last - first + 1 offsets into data
 
-    def words(self) -> Words:
+    def words(self, separators: np.ndarray = _SPACE) -> Words:
         """Hash every word of the block."""
         global _powers, _inverse_powers
         n = len(self.data)
         inside = np.empty(n + 2, bool)
         inside[0] = inside[-1] = False
-        inside[1:-1] = ~_SPACE[self.data]
+        inside[1:-1] = ~separators[self.data]
         opens = inside[1:-1] & ~inside[:-2]
         closes = inside[1:-1] & ~inside[2:]
         edges = self.bounds[1:-1]
