@@ -48,7 +48,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = language.in_fold(F.col("doc_id"), 3, 1)
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").filter(~held_out)
-    model = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, labels)
     return toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 
@@ -63,8 +63,7 @@ MIN_TOP_PROBABILITY = 0.3
 
 def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.OrdinalModel:
     """The quality model of the rated documents."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    return quality.learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.learn_quality(docs, read_table(spark, tables_dir, "labels"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

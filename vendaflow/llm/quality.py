@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendaflow.llm.samples import labelled_sample
 from vendaflow.llm.schemas import extended
 from vendaflow.llm.words import Block, list_array, text_blocks
 
@@ -91,8 +92,9 @@ def fit_ordinal(features: list[tuple[np.ndarray, np.ndarray]], ratings: np.ndarr
     return OrdinalModel(weights, cuts[0] + np.concatenate([[0.0], np.cumsum(np.exp(cuts[1:]))]), grades)
 
 
-def learn_quality(rated: DataFrame, text: str = "text", rating: str = "quality", key: str = "doc_id") -> OrdinalModel:
-    """Fit on the ``TRAINING_ROWS`` rated rows that come first by a hash of ``key``.
+def learn_quality(docs: DataFrame, ratings: DataFrame, rating: str = "quality", key: str = "doc_id",
+                  text: str = "text") -> OrdinalModel:
+    """Fit on ``TRAINING_ROWS`` rated documents, or on all if there are fewer.
 
     Null ratings and empty texts are left out."""
 
@@ -106,18 +108,16 @@ def learn_quality(rated: DataFrame, text: str = "text", rating: str = "quality",
                     numbers.append(np.append(number, REPEATED).astype(np.int32))
                     shares.append(np.append(count / (b - a + SMOOTHING), repeated).astype(np.float32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("rating"), list_array(numbers, pa.int32()), list_array(shares, pa.float32())],
-                names=["rating", "numbers", "shares"])
-
-    sample = (rated.filter(F.col(rating).isNotNull() & (F.octet_length(text) > 2))
-              .select(F.xxhash64(key).alias("rank"), F.col(text).cast("string").alias("text"),
-                      F.col(rating).cast("double").alias("rating"))
-              .orderBy("rank", "rating").limit(TRAINING_ROWS))
-    rows = (sample.select("text", "rating")
-            .mapInArrow(batches, "rating double, numbers array<int>, shares array<float>").toArrow())
+                [batch.column("label"), list_array(numbers, pa.int32()), list_array(shares, pa.float32())],
+                names=["label", "numbers", "shares"])
+
+    sample = labelled_sample(docs, ratings, rating, TRAINING_ROWS, key, text).filter(F.octet_length("text") > 2)
+    # Sorted, so that the fit does not depend on the order of tasks.
+    rows = (sample.mapInArrow(batches, "label double, numbers array<int>, shares array<float>")
+            .orderBy(F.xxhash64("numbers", "shares"), "label").toArrow())
     columns = [rows[c].combine_chunks() for c in ("numbers", "shares")]
     parts = [np.split(c.flatten().to_numpy(), c.offsets.to_numpy()[1:-1]) if len(c) else [] for c in columns]
-    return fit_ordinal(list(zip(*parts, strict=True)), rows["rating"].to_numpy())
+    return fit_ordinal(list(zip(*parts, strict=True)), rows["label"].to_numpy())
 
 
 def grade_texts(docs: DataFrame, model: OrdinalModel, text: str = "text") -> DataFrame:

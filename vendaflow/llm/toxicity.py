@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendaflow.llm.samples import labelled_sample
 from vendaflow.llm.schemas import extended
 from vendaflow.llm.words import NOT_LETTERS, list_array, mix, text_blocks
 
@@ -61,12 +62,11 @@ def ftrl_proximal(rows: list[np.ndarray], labels: np.ndarray, *, alpha: float =
     return final[:-1], float(final[-1])
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
-                   key: str = "doc_id") -> tuple[np.ndarray, np.ndarray, float]:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id",
+                   text: str = "text") -> tuple[np.ndarray, np.ndarray, float]:
     """Numbers and weights of the features that matter, and the bias.
 
-    Trains on the ``TRAINING_ROWS`` labelled rows that come first by a hash of
-    ``key``, or on all if there are fewer.  Null labels are left out."""
+    Trains on ``TRAINING_ROWS`` labelled documents, or on all if there are fewer."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
@@ -74,11 +74,10 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
                 [batch.column("label"), list_array(list(_text_features(batch.column("text"))), pa.int32())],
                 names=["label", "features"])
 
-    sample = (labelled.filter(F.col(label).isNotNull())
-              .select(F.xxhash64(key).alias("rank"), F.col(text).cast("string").alias("text"),
-                      F.col(label).cast("double").alias("label"))
-              .orderBy("rank", "label").limit(TRAINING_ROWS))
-    rows = sample.select("text", "label").mapInArrow(batches, "label double, features array<int>").toArrow()
+    sample = labelled_sample(docs, labels, label, TRAINING_ROWS, key, text)
+    # Sorted, so that the fit does not depend on the order of tasks.
+    rows = (sample.mapInArrow(batches, "label double, features array<int>")
+            .orderBy(F.xxhash64("features"), "label").toArrow())
     found = rows["features"].combine_chunks()
     parts = np.split(found.flatten().to_numpy(), found.offsets.to_numpy()[1:-1]) if len(found) else []
     weights, bias = ftrl_proximal(parts, rows["label"].to_numpy())
