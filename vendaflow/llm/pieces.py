@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,7 +23,7 @@ from vendaflow.llm.schemas import extended
 from vendaflow.llm.words import list_array
 
 SPACE = "▁"
-REMEMBERED = 500_000
+REMEMBERED = 300_000      # stretches in each of two generations
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -41,6 +42,7 @@ class PieceModel(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         self.surface = [processor.id_to_piece(i) for i in ids]
@@ -113,10 +115,13 @@ class PieceModel(dict):
         return found[::-1]
 
     def __missing__(self, stretch: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = np.fromiter(self.stream([stretch]), np.int32).tobytes()
+        found = self.older.get(stretch)
+        if found is None:
+            found = np.fromiter(self.stream([stretch]), np.int32).tobytes()
         if len(stretch) <= 64:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
             self[stretch] = found
         return found
 
@@ -135,6 +140,12 @@ class PieceModel(dict):
         return b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
+@lru_cache(maxsize=2)
+def loaded(model: bytes) -> PieceModel:
+    """The model of this process, which tasks share one after the other."""
+    return PieceModel(model)
+
+
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """Add ``token_ids`` to every row; null and empty texts have no tokens.
 
@@ -142,7 +153,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
     docs = docs.drop("token_ids")
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model)
+        pieces = loaded(model)
         for batch in source:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
@@ -158,11 +169,14 @@ def decode_tokens(tokens: DataFrame, model: bytes, ids: str = "token_ids") -> Da
     tokens = tokens.drop("decoded")
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model)
+        pieces = loaded(model)
         for batch in source:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [pieces.decode(x.values.to_pylist() if x.is_valid else ()) for x in part.column(ids)]
+                lists = part.column(ids).fill_null([])
+                numbers = lists.flatten().to_numpy()
+                ends = np.cumsum(lists.value_lengths().to_numpy())
+                texts = [pieces.decode(x.tolist()) for x in np.split(numbers, ends)[:len(ends)]]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=[*part.schema.names, "decoded"])
 
