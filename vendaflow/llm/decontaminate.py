@@ -62,7 +62,7 @@ def _windows(docs: DataFrame, size: int, bitmap: np.ndarray | None) -> DataFrame
 
     ``slots`` are the replaced values in order, ``total`` is the text's number
     of windows.  With a bitmap only windows that may be listed are returned.
-    Windows with fewer than half their words left are passed over."""
+    Windows with fewer than two words left are passed over."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = _unit_hashes()
@@ -78,7 +78,8 @@ def _windows(docs: DataFrame, size: int, bitmap: np.ndarray | None) -> DataFrame
                 window = mix(window)
                 owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 replaced = np.concatenate([[0], np.cumsum(slot)])
-                wanted = (owner[:n] == owner[size - 1:]) & (2 * (replaced[size:] - replaced[:n]) <= size)
+                wanted = (owner[:n] == owner[size - 1:]) & (replaced[size:] - replaced[:n] <= size - 2)
+                total = np.bincount(owner[:n][wanted], minlength=len(bounds))
                 if bitmap is not None:
                     wanted &= passes(bitmap, window)
                 at = np.flatnonzero(wanted)
@@ -86,7 +87,7 @@ def _windows(docs: DataFrame, size: int, bitmap: np.ndarray | None) -> DataFrame
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(pa.array(owner[at] + block.first)),
                      pa.array(at - bounds[owner[at]], pa.int64()), pa.array(window[at].view(np.int64)),
-                     list_array(slots), pa.array(np.diff(bounds)[owner[at]] - size + 1, pa.int64())],
+                     list_array(slots), pa.array(total[owner[at]], pa.int64())],
                     names=["id", "at", "window", "slots", "total"])
 
     return docs.mapInArrow(batches, "id long, at long, window long, slots array<long>, total long")
