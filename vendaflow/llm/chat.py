@@ -45,7 +45,7 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256) ->
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     rows = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                          F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("tokens", (F.ceil(F.octet_length("text") / BYTES_PER_TOKEN) + TURN_OVERHEAD_TOKENS).cast("long"))
+            .withColumn("tokens", F.ceil(F.octet_length("text") / BYTES_PER_TOKEN) + TURN_OVERHEAD_TOKENS)
             .withColumn("place", F.row_number().over(order))
             .withColumn("system", (F.col("place") == 1) & (F.col("role") == "system"))
             .withColumn("kept", F.first(F.when(F.col("system"), F.col("tokens")).otherwise(F.lit(0))).over(so_far))
@@ -83,7 +83,8 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256) ->
             .select("conv_id", "window",
                     F.size(F.filter("m", lambda m: m["repeated"])).alias("n_repeated"),
                     F.aggregate("m", F.lit(0).cast("long"), lambda n, m: n + m["tokens"]).alias("tokens"),
-                    F.concat_ws("", F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit(END)))).alias("formatted"),
+                    F.concat_ws("", F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit(END))))
+                    .alias("formatted"),
                     spans.alias("loss_spans")))
 
 

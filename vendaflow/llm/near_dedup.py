@@ -221,7 +221,8 @@ def label_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         labelled = (signed.select("id", "n", "set_a", "set_b")
                     .join(named.select("set_a", "set_b", "n", "component_id"), ["set_a", "set_b", "n"], "left")
                     .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-                            F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id")))
+                            F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id"))
+                            .alias("component_id")))
         return materialize(labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
@@ -230,5 +231,6 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Rows that repeat the id which stays are left as they are; remove exact
     duplicates first.  Rows with a null id stay."""
-    dropped = label_near_duplicates(docs, doc_id, text, **options).filter("not kept").select(F.col("doc_id").alias(doc_id))
+    labelled = label_near_duplicates(docs, doc_id, text, **options)
+    dropped = labelled.filter("not kept").select(F.col("doc_id").alias(doc_id))
     return docs.join(dropped, doc_id, "left_anti").select(docs.columns)

@@ -37,7 +37,8 @@ def _text_features(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def ftrl_proximal(rows: list[np.ndarray], labels: np.ndarray, *, alpha: float = 1.0, beta: float = 1.0,
-                  l1: float = 8.0, l2: float = 0.1, epochs: int = 6, positive_weight: float = 4.0) -> tuple[np.ndarray, float]:
+                  l1: float = 8.0, l2: float = 0.1, epochs: int = 6,
+                  positive_weight: float = 4.0) -> tuple[np.ndarray, float]:
     """Weights of all features and the bias, after passes in a fixed random order.
 
     Toxic texts are rare, so each counts ``positive_weight`` times."""
