@@ -68,7 +68,7 @@ import io
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
-REQUIRED = ["Company Code", "Order Number", "Employee", "Product Category", "Product",
+REQUIRED = ["Company Code", "Order Number", "Employee", "Product", "Product Category",
             "Client", "Client City", "Sale Date Time", "Product Cost", "Discount Amount",
             "Amount", "Total", "Form of payment"]
 LOAD = ["Company Code", "Employee", "Product Category", "Product", "Client", "Client City",

@@ -1,0 +1,165 @@
+"""Small cases with results worked out by hand: exact arithmetic, wall-clock
+times, cluster starts, ERP joins, writes of large partitions and the stream.
+
+All rows are made up for the tests."""
+
+from __future__ import annotations
+
+import base64
+import datetime as dt
+from decimal import Decimal as D
+
+import pytest
+from pyspark.sql import functions as F
+
+from vendaflow.functions.numeric import mean_half_up
+from vendaflow.operators import erp
+from vendaflow.operators.kmeans import fit_grouped_kmeans
+from vendaflow.operators.metrics import monthly_metrics
+from vendaflow.operators.rfm import client_recency
+from vendaflow.operators.segments import score_profile
+from vendaflow.schemas import REQUIRED_HEADERS, SEGMENT_COLUMNS, UPLOADS_DDL
+from vendaflow.sinks.csv_export import upload_text_columns
+from vendaflow.sinks.store import SEGMENTS_DDL, Store
+from vendaflow.streaming.uploads_stream import drain
+
+
+def test_average_is_rounded_from_the_exact_quotient(spark):
+    rows = [("10000.00", 2_000_001), ("10000.00", 2_000_000), ("-0.05", 10), ("0.05", 10), ("1.00", 3)]
+    df = spark.createDataFrame([(D(t), n) for t, n in rows], "t decimal(18,2), n long")
+    got = [r[0] for r in df.select(mean_half_up(F.col("t"), F.col("n"))).collect()]
+    assert got == [D("0.00"), D("0.01"), D("-0.01"), D("0.01"), D("0.33")]
+
+
+def test_mean_total_is_a_double(spark):
+    row = dict.fromkeys(SEGMENT_COLUMNS) | {"ExCompanyId": 1, "Recency": 1, "Frequency": 2, "OverallScore": 3}
+    rows = [tuple((row | {"Total": D(t)}).values()) for t in ("0.10", "0.10", "0.11")]
+    assert score_profile(spark.createDataFrame(rows, SEGMENTS_DDL)).first().mean_total == pytest.approx(0.31 / 3, abs=1e-12)
+
+
+def test_wall_clock_times_ignore_daylight_saving(spark):
+    times = [("a", dt.datetime(2018, 11, 4, 0, 30)), ("b", dt.datetime(2018, 11, 5, 0, 40))]
+    sales = spark.createDataFrame([(1, c, t, D("1.00")) for c, t in times],
+                                  "ExCompanyId int, Client string, SaleDateTime timestamp_ntz, Total decimal(18,2)")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert {r.Client: r.Recency for r in client_recency(sales).collect()} == {"a": 1, "b": 0}
+        texts = [r.SaleDateTime for r in upload_text_columns(sales).collect()]
+        assert texts == ["2018-11-04 00:30:00", "2018-11-05 00:40:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_clusters_do_not_depend_on_where_a_group_is_fitted(spark):
+    values = spark.createDataFrame([(1, v) for v in [7, 3, 13, 13, 10, 5, 4, 8, 5, 5, 3]], "g int, value long")
+    fits = [sorted(map(tuple, fit_grouped_kmeans(values, ["g"], local_max_distinct=n).centres.collect()))
+            for n in (0, 200_000)]
+    assert fits[0] == fits[1]
+    assert [r[3] for r in fits[0]] == [3, 3, 3, 2]
+
+
+def test_required_headers_follow_the_upload_layout():
+    assert REQUIRED_HEADERS[2:5] == ["Employee", "Product", "Product Category"]
+
+
+def _erp_tables(spark):
+    day = dt.datetime(2020, 1, 5, 10, 0)
+    rows = {
+        "items": ("ID_ITENSMOVPRODUTOS long, ID_FILIAL int, ID_DB int, ID_MOVPRODUTOS long, ID_PRODUTOS long, "
+                  "ID_FUNCIONARIOS long, VLRCUSTO decimal(18,2), QTDE decimal(18,2), TOTAL decimal(18,2), "
+                  "VLRDESCONTO decimal(18,2), STATUS int",
+                  [(1, 1, 1, 10, 5, 7, D(1), D(2), D(6), None, 1), (2, 1, 1, 10, 6, 7, None, None, None, D(1), 1),
+                   (3, 1, 1, 11, 5, 7, D(1), D(1), D(9), D(0), 1), (4, 2, 1, 11, 5, 7, D(1), D(3), D(8), D(0), 1),
+                   (5, 1, 1, 10, 5, 7, D(1), D(1), D(1), D(0), 0)]),
+        "orders": ("ID_MOVPRODUTOS long, ID_FILIAL int, ID_DB int, ID_COMPROVANTE long, ID_ENTIDADE long, "
+                   "DATA timestamp_ntz, DTACONTA timestamp_ntz, FORMAPGTO int, SAIDAS_ENTRADAS int",
+                   [(10, 1, 1, 100, 1, day, day, None, 0), (11, 1, 1, 101, 1, day, day, 3, 0),
+                    (11, 2, 1, 101, 1, day, day, 3, 0)]),
+        # Receipt 100 is there twice; 101 was returned in branch 1 only.
+        "receipts": ("ID_COMPROVANTE long, ID_FILIAL int, ID_DB int", [(100, 1, 1), (100, 1, 1), (101, 1, 1), (101, 2, 1)]),
+        "returns": ("ID_COMPROVANTE long, ID_FILIAL int, ID_DB int, DTADEVOLUCAO timestamp_ntz", [(101, 1, 1, day)]),
+        "products": ("ID_PRODUTOS long, ID_FILIAL int, ID_GRUPOPRODUTOS long, NOMEPRODUTO string",
+                     [(5, 1, 1, "Cup"), (6, 1, 1, None), (5, 2, 1, "Mug")]),
+        "groups": ("ID_GRUPOPRODUTOS long, ID_FILIAL int, NOMEGRUPOPRODUTOS string", [(1, 1, None), (1, 2, "Home")]),
+        "entities": ("ID_ENTIDADE long, ID_FILIAL int, ID_CIDADES long, NOMEENTIDADE string",
+                     [(1, 1, 1, None), (1, 2, 1, "Ana")]),
+        "cities": ("ID_CIDADES long, ID_FILIAL int, NOMECIDADE string", [(1, 1, None), (1, 2, "Recife")]),
+        "employees": ("ID_FUNCIONARIOS long, ID_FILIAL int, NOMEFUNCIONARIO string", [(7, 1, None), (7, 2, "Rui")])}
+    return {name: spark.createDataFrame(data, ddl) for name, (ddl, data) in rows.items()}
+
+
+def test_erp_extract_repeats_receipts_and_checks_the_branch_of_returns(spark):
+    tables = _erp_tables(spark)
+    rows = erp.erp_extract(tables).collect()
+    short = sorted((r["Item Order Number"], r["Product"], r["Product Category"], r["Client"], r["Client City"],
+                    r["Employee"], r["Total"], r["Amount"], r["Discount Amount"], r["Form of payment"]) for r in rows)
+    cup = (1, "Cup", "No Category", "No Client", "No City", "No Employee", D(6), D(2), D(0), 250)
+    bare = (2, "No Product", "No Category", "No Client", "No City", "No Employee", D(-1), D(-1), D(1), 250)
+    mug = (4, "Mug", "Home", "Ana", "Recife", "Rui", D(8), D(3), D(0), 3)
+    assert short == [cup, cup, bare, bare, mug]
+    month = monthly_metrics(erp.extract_as_sales(erp.erp_extract(tables), 1001)).first()
+    # Two orders: 10 with 6 + 6 - 1 - 1, and 11 with 8.
+    assert (month.OrderCount, month.TotalSales, month.ItemsSold, month.MediumTicket) == (2, D(18), D(5), D(9))
+
+
+def test_items_stay_in_place_when_they_meet_the_catalogue(spark, sf01):
+    tables = {n: spark.read.parquet(f"{sf01}/erp_{n}.parquet") for n in ("items", "products", "groups")}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Below the size of the items, above that of the catalogue.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "60000")
+    try:
+        plan = erp.join_products(tables["items"], tables["products"], tables["groups"])
+        text = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in text and text.count("BroadcastHashJoin") == 2
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    row = dict.fromkeys(SEGMENT_COLUMNS) | {"ExCompanyId": 1}
+    segments = (spark.range(60_000).select(F.sha2(F.col("id").cast("string"), 256).alias("Client"))
+                .select(*(F.col("Client") if c == "Client" else F.lit(row[c]).alias(c) for c in SEGMENT_COLUMNS)))
+    segments = spark.createDataFrame([], SEGMENTS_DDL).unionByName(segments)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        store = Store(spark, str(tmp_path))
+        for _ in range(2):
+            store.replace_segments(segments)
+            store.append_segment_snapshot(segments, dt.date(2024, 1, 1))
+        for table in ("segments", "segment_history"):
+            assert len(list((tmp_path / table).glob("*/*.parquet"))) > 2
+            assert spark.read.parquet(str(tmp_path / table)).count() == 60_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+
+
+def _upload(state):
+    header = ";".join(REQUIRED_HEADERS)
+    line = "1;5;Rui;Cup;Home;Ana;Recife;2024-01-02 10:00:00;1,00;0,00;1,00;2,00;1"
+    return (77, 1001, base64.b64encode(f"{header}\n{line}\n".encode()).decode(), "f.csv",
+            dt.datetime(2024, 1, 3), state, None, None)
+
+
+@pytest.mark.parametrize("arrivals", [[[0, 111]], [[0], [111]], [[111], [0]]])
+def test_a_file_judged_elsewhere_is_not_loaded(spark, tmp_path, arrivals):
+    store = Store(spark, str(tmp_path / "store"))
+    for states in arrivals:
+        (spark.createDataFrame([_upload(s) for s in states], UPLOADS_DDL).coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "landing")))
+        drain(spark, str(tmp_path / "landing"), store, str(tmp_path / "ckpt"), refresh_metrics=True)
+    assert store.loaded_lines().count() == 0 and store.sales().count() == 0
+
+
+def test_a_crash_before_the_verdicts_neither_loses_nor_doubles_lines(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path / "store"))
+    spark.createDataFrame([_upload(0)], UPLOADS_DDL).write.parquet(str(tmp_path / "landing"))
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "write_statuses", lambda *a, **k: 1 / 0)
+        with pytest.raises(Exception):
+            drain(spark, str(tmp_path / "landing"), store, str(tmp_path / "ckpt"))
+    assert store.statuses().count() == 0
+    drain(spark, str(tmp_path / "landing"), store, str(tmp_path / "ckpt"))
+    assert store.loaded_lines().count() == 1 and store.statuses().first().state == 1
+    assert not (tmp_path / "store" / "_staging").exists()

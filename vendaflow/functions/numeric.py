@@ -23,6 +23,6 @@ def mean_half_up(total: Column, count: Column) -> Column:
     """
     cents = (total * F.lit(100)).cast("decimal(38,0)")
     n = count.cast("decimal(38,0)")
-    magnitude = F.floor((F.abs(cents) * 2 + n) / (n * 2))
+    magnitude = F.call_function("div", F.abs(cents) * 2 + n, n * 2)
     rounded = F.when(cents < 0, -magnitude).otherwise(magnitude)
     return F.when(n > 0, (rounded.cast("decimal(38,0)") / F.lit(100)).cast(MONEY))

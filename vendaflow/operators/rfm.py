@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vendaflow.functions.numeric import MONEY
 from vendaflow.schemas import TENANT
+from vendaflow.session import materialize
 
 CLIENT_KEY = [TENANT, "Client"]
 
@@ -52,24 +53,30 @@ def client_revenue(sales: DataFrame) -> DataFrame:
 
 def whole_days(start, end):
     """Complete 24-hour periods from start to end (23:00 to 01:00 is 0)."""
-    return F.timestamp_diff("DAY", start, end).cast("int")
+    # The difference of two wall-clock times is an interval; no time zone takes part.
+    return F.extract(F.lit("DAY"), end - start).cast("int")
 
 
-def with_recency(per_client: DataFrame) -> DataFrame:
-    """Add Recency: whole days from the client's last sale to the tenant's."""
-    anchor = per_client.groupBy(TENANT).agg(F.max("MaxPurchaseDate").alias("_anchor"))
-    return (per_client.join(anchor, TENANT)
+def with_recency(per_client: DataFrame, min_clients: int = 1) -> DataFrame:
+    """Add Recency: whole days from the client's last sale to the tenant's.
+
+    Tenants with fewer than ``min_clients`` clients are left out.  The clients
+    are computed once and used for both sides of the join."""
+    per_client = materialize(per_client)
+    tenants = per_client.groupBy(TENANT).agg(F.max("MaxPurchaseDate").alias("_anchor"),
+                                             F.count(F.lit(1)).alias("_clients"))
+    return (per_client.join(tenants.where(F.col("_clients") >= min_clients), TENANT)
             .withColumn("Recency", whole_days(F.col("MaxPurchaseDate"), F.col("_anchor")))
-            .drop("_anchor"))
+            .drop("_anchor", "_clients"))
 
 
 def client_recency(sales: DataFrame) -> DataFrame:
     return with_recency(last_purchase(sales)).select(*CLIENT_KEY, "Recency")
 
 
-def rfm_features(sales: DataFrame) -> DataFrame:
+def rfm_features(sales: DataFrame, min_clients: int = 1) -> DataFrame:
     """One row per client: Recency (days), Frequency (lines), Total (revenue)."""
-    return (with_recency(client_aggregates(sales))
+    return (with_recency(client_aggregates(sales), min_clients)
             .select(*CLIENT_KEY, "Recency", "Frequency", "Total"))
 
 

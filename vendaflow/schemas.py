@@ -8,7 +8,7 @@ MONTH_KEY = [TENANT, "Year", "Month"]
 # Upload CSV headers, in the order the loader checks them.  This is also the
 # order of names in the "missing columns" status message.
 REQUIRED_HEADERS = [
-    "Company Code", "Order Number", "Employee", "Product Category", "Product",
+    "Company Code", "Order Number", "Employee", "Product", "Product Category",
     "Client", "Client City", "Sale Date Time", "Product Cost", "Discount Amount",
     "Amount", "Total", "Form of payment",
 ]

@@ -75,9 +75,7 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     and nothing has to be deleted.
     """
     base = checkpoint_dir(spark).rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    # Keep the scheme-less form for local paths; other schemes pass through.
+    # The scheme stays, so tables lie in the same file system as the checkpoints.
     parent = os.path.dirname(base) if base.count("/") > 1 else base
     return f"{parent}/vendaflow-runs/{purpose}-{uuid.uuid4().hex[:12]}"
 

@@ -27,7 +27,9 @@ def upload_text_columns(df: DataFrame) -> DataFrame:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, DecimalType):
             c = F.translate(c.cast("string"), ".", ",")
-        elif isinstance(f.dataType, (TimestampNTZType, TimestampType)):
+        elif isinstance(f.dataType, TimestampNTZType):
+            c = F.substring(c.cast("string"), 1, 19)
+        elif isinstance(f.dataType, TimestampType):
             c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
         else:
             c = c.cast("string")
