@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vendaflow.operators import forecast, migration
 from vendaflow.operators import metrics as M
 from vendaflow.operators import rfm as R
 from vendaflow.operators import segments as S
@@ -124,3 +125,13 @@ def score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.segment_summary(S.rfm_segments(_sales(spark, tables_dir)))
+
+
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients that moved between value segments, per tenant and quarter."""
+    return migration.segment_migration(_sales(spark, tables_dir))
+
+
+def repurchase_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's chance to buy again within 90 days, and whether it did."""
+    return forecast.repurchase_forecast(_sales(spark, tables_dir))

@@ -4,6 +4,7 @@ extract itself, its audit of dropped lines and metrics computed from it."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vendaflow.operators import erp as E
 from vendaflow.operators import metrics as M
@@ -88,3 +89,16 @@ def erp_roundtrip_ingest(spark: SparkSession, tables_dir: str,
     uploads = uploads_from_files(spark, folder, tenant, dt.datetime.now())
     judged = V.judge_files(U.read_upload_files(uploads))
     return C.loaded_lines(C.accepted_lines(judged)).select(*SALES_COLUMNS)
+
+
+def erp_extract_csv(spark: SparkSession, tables_dir: str, year: int = 2020, month: int = 1) -> DataFrame:
+    """The extract of one accounting month as CSV records, written to files per branch."""
+    from vendaflow.session import materialize, work_dir
+    from vendaflow.sinks.csv_export import csv_record, upload_text_columns, write_records
+
+    extract = E.erp_extract(read_erp(spark, tables_dir), year, month).withColumn("ID_FILIAL", F.col("Company Code"))
+    names = extract.columns[:-1]
+    records = materialize(upload_text_columns(extract).select(
+        F.col("ID_FILIAL").cast("int"), csv_record([F.col(f"`{n}`") for n in names]).alias("record")))
+    write_records(records, ";".join(names), work_dir(spark, "erp-csv"), "ID_FILIAL")
+    return records

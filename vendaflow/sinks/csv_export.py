@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, TimestampNTZType, TimestampType
 
@@ -67,3 +67,27 @@ def uploads_from_files(spark: SparkSession, path: str, tenant: int,
         F.lit(STATE_PENDING).alias("state"),
         F.lit(None).cast("string").alias("message"),
         F.lit(None).cast("timestamp_ntz").alias("processed_date"))
+
+
+LINES_PER_FILE = 1_000_000
+
+
+def csv_record(columns: list) -> Column:
+    """One record: fields joined by ';', quoted only where they need it."""
+    quoted = [F.when(c.rlike('[;"\r\n]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"')))
+              .otherwise(c) for c in columns]
+    return F.concat_ws(";", *quoted)
+
+
+def write_records(records: DataFrame, header: str, path: str, group: str) -> None:
+    """Write ``record`` texts as UTF-8 files, each with the header first.
+
+    Every value of ``group`` has files of its own, one per million records, so a
+    large group is written by several tasks."""
+    parts = records.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / LINES_PER_FILE).alias("_parts"))
+    lines = (records.join(F.broadcast(parts), group)
+             .select(group, F.pmod(F.xxhash64("record"), "_parts").alias("part"), F.lit(1).alias("_place"), "record"))
+    headers = parts.select(group, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)).alias("part"),
+                           F.lit(0).alias("_place"), F.lit(header).alias("record"))
+    (lines.unionByName(headers).repartition(group, "part").sortWithinPartitions(group, "part", "_place")
+     .drop("_place").write.partitionBy(group, "part").text(path))
