@@ -24,7 +24,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SHARD_BYTES = 256 << 20      # payload before compression
+SHARD_BYTES = 64 << 20       # payload before compression
 FILE_BYTES = 64 << 20        # compressed; the record that reaches it is the last
 MAX_RANGES = 1 << 14
 MIN_REVISIT_BYTES = 1000
