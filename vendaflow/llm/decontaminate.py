@@ -125,6 +125,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "d
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item, all columns kept."""
+    """``docs`` without the documents that hold a benchmark item, all columns kept.
+
+    Rows with a null id cannot be told apart and stay."""
     found = find_benchmark_items(docs, benchmark, doc_id, **options)
     return docs.join(found.select(F.col("doc_id").alias(doc_id)).distinct(), doc_id, "left_anti").select(docs.columns)
