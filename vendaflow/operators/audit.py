@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaflow.schemas import SALES_COLUMNS, TENANT
+from vendaflow.session import materialize
+
+
+# Files sent twice at the same time with unlike payloads; more than these (16
+# bytes each) are joined by a shuffle instead of being sent to every task.
+BROADCAST_MAX_TIES = 500_000
 
 
 def duplicate_uploads(uploads: DataFrame) -> DataFrame:
@@ -14,13 +20,20 @@ def duplicate_uploads(uploads: DataFrame) -> DataFrame:
     Each payload is reduced to its SHA-256 digest where it is read, so every
     shuffle carries 32-byte keys instead of whole files; equal digests stand
     for equal bytes.  Repeated rows of one file_id are one file, described by
-    its earliest upload with a payload (as the pending queue does).
+    its earliest upload with a payload (as the pending queue does).  Only where
+    a file has unlike payloads of the same time are the payloads themselves
+    compared.
     """
-    first = F.min(F.struct("uploaded_at", "file_name", TENANT, "_digest")).alias("_f")
-    files = (uploads.where(F.col("payload").isNotNull())
-             .select("file_id", "uploaded_at", "file_name", TENANT,
-                     F.sha2("payload", 256).alias("_digest"))
-             .groupBy("file_id").agg(first)
+    rows = uploads.where(F.col("payload").isNotNull()).select(
+        "file_id", "uploaded_at", TENANT, "file_name", "payload", F.sha2("payload", 256).alias("_digest"))
+    ties = materialize(rows.groupBy("file_id", "uploaded_at")
+                       .agg(F.min("_digest").alias("_low"), F.max("_digest").alias("_high"))
+                       .where("_low < _high").select("file_id", "uploaded_at", F.lit(True).alias("_tied")))
+    if ties.count() <= BROADCAST_MAX_TIES:
+        ties = F.broadcast(ties)
+    first = F.min(F.struct("uploaded_at", F.when(F.col("_tied"), F.col("payload")).alias("_payload"), TENANT,
+                           F.col("file_name").isNull(), "file_name", "_digest")).alias("_f")
+    files = (rows.join(ties, ["file_id", "uploaded_at"], "left").groupBy("file_id").agg(first)
              .select("file_id", F.col(f"_f.{TENANT}").alias(TENANT), "_f._digest"))
     groups = (files.groupBy("_digest")
               .agg(F.min("file_id").alias("first_file_id"), F.count(F.lit(1)).alias("n_copies"))
@@ -55,7 +68,8 @@ def tenant_history(sales: DataFrame, tenant: int) -> DataFrame:
 
 DUPLICATE_UPLOADS_SQL = """
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY file_id
-                                        ORDER BY uploaded_at, file_name NULLS FIRST) AS rn
+                                        ORDER BY uploaded_at, payload, ExCompanyId,
+                                                 file_name NULLS LAST) AS rn
            FROM uploads WHERE payload IS NOT NULL),
 f AS (SELECT file_id, ExCompanyId, payload FROM r WHERE rn = 1),
 g AS (SELECT payload, min(file_id) AS first_file_id, count(*) AS n_copies

@@ -62,6 +62,12 @@ UPLOADS_DDL = (
     "uploaded_at TIMESTAMP_NTZ, state INT, message STRING, processed_date TIMESTAMP_NTZ"
 )
 
+# One row per change of a file in the upload queue; a larger seq is a later change.
+UPLOAD_LOG_DDL = (
+    "seq BIGINT, file_id BIGINT, ExCompanyId INT, deleted BOOLEAN, payload STRING, "
+    "file_name STRING, state INT, changed_at TIMESTAMP_NTZ"
+)
+
 # Upload queue states and their Portuguese messages, as shown to the uploader.
 STATE_PENDING = 0
 STATE_OK = 1

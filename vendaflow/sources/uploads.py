@@ -67,14 +67,16 @@ def pending_uploads(uploads: DataFrame) -> DataFrame:
     Only the small file_id column of processed rows is shuffled to find ids
     that are no longer pending; the pending rows are hash-partitioned on
     file_id once, and both the anti-join and the de-duplication reuse that
-    partitioning.  Repeated rows of a file keep the values of the earliest
-    upload.
+    partitioning.  Of a file's repeated rows the earliest with a payload stands
+    for it, or the earliest of all if none has one; rows of the same time are
+    taken in the order of payload, tenant and name.
     """
     done = uploads.where(F.col("state") != STATE_PENDING).select("file_id")
     waiting = (uploads.where(F.col("state") == STATE_PENDING)
                .repartition(parse_parallelism(uploads.sparkSession), "file_id")
                .join(done, "file_id", "left_anti"))
-    first = F.min(F.struct("uploaded_at", "file_name", "ExCompanyId", "payload")).alias("_f")
+    first = F.min(F.struct(F.col("payload").isNull(), "uploaded_at", "payload", "ExCompanyId",
+                           F.col("file_name").isNull(), "file_name")).alias("_f")
     return (waiting.groupBy("file_id").agg(first)
             .select("file_id", "_f.ExCompanyId", "_f.payload", "_f.file_name", "_f.uploaded_at"))
 
@@ -163,12 +165,11 @@ def records_of(files: DataFrame, keep: Column | None = None) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect): pending files, a repeated file described by
-# its earliest upload row.
+# its earliest row with a payload.
 PENDING_UPLOADS_SQL = """
 WITH r AS (
-  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY uploaded_at NULLS FIRST,
-                               file_name NULLS FIRST, ExCompanyId NULLS FIRST,
-                               payload NULLS FIRST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY payload IS NULL, uploaded_at,
+                               payload, ExCompanyId, file_name NULLS LAST) AS rn
   FROM uploads WHERE state = 0)
 SELECT file_id, ExCompanyId, payload, file_name, uploaded_at FROM r
 WHERE rn = 1 AND file_id NOT IN (SELECT file_id FROM uploads WHERE state <> 0)"""
