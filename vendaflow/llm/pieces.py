@@ -24,6 +24,7 @@ from vendaflow.llm.words import list_array
 
 SPACE = "▁"
 REMEMBERED = 300_000      # stretches in each of two generations
+CHUNK_CHARS = 256
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -66,10 +67,12 @@ class PieceModel(dict):
     def stream(self, chunks: Iterable[str]) -> Iterator[int]:
         """Ids of a text that arrives in chunks, each as soon as it is certain.
 
-        A character that no piece covers is spelled in byte pieces."""
+        A character that no piece covers is spelled in byte pieces.  Where paths
+        stay apart for long, as in one letter repeated, the search looks for a
+        common boundary ever more rarely, so time stays linear in the text."""
         known, longest = self.known, self.longest
         # All of these begin at the last boundary that was handed out.
-        text, best, back, at = "", [0.0], [(0, 0)], 0
+        text, best, back, at, due = "", [0.0], [(0, 0)], 0, 2 * longest
         for chunk in chain(chunks, [None]):
             if chunk:
                 text += chunk
@@ -89,7 +92,7 @@ class PieceModel(dict):
                     if piece and score + piece[0] > best[end]:
                         best[end], back[end] = score + piece[0], (at, piece[1])
                 at += 1
-                if at >= 2 * longest and at % longest == 0:
+                if at >= due:
                     # Follow the latest open end back until all ends agree.
                     ends = {end for end in range(at, min(at + longest, len(text) + 1)) if best[end] > -math.inf}
                     while len(ends) > 1:
@@ -100,6 +103,7 @@ class PieceModel(dict):
                         yield from self._path(text, back, boundary)
                         text, best, at = text[boundary:], best[boundary:], at - boundary
                         back = [(start - boundary, i) for start, i in back[boundary:]]
+                    due = 2 * max(at, longest)
         yield from self._path(text, back, at)
 
     def _path(self, text: str, back: list[tuple[int, int]], end: int) -> list[int]:
@@ -117,7 +121,9 @@ class PieceModel(dict):
     def __missing__(self, stretch: str) -> bytes:
         found = self.older.get(stretch)
         if found is None:
-            found = np.fromiter(self.stream([stretch]), np.int32).tobytes()
+            # In chunks, since the search copies what lies ahead whenever it hands out ids.
+            chunks = (stretch[i:i + CHUNK_CHARS] for i in range(0, len(stretch), CHUNK_CHARS))
+            found = np.fromiter(self.stream(chunks), np.int32).tobytes()
         if len(stretch) <= 64:
             if len(self) >= REMEMBERED:
                 self.older = dict(self)
