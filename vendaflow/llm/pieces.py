@@ -122,7 +122,7 @@ class PieceModel(dict):
         found = self.older.get(stretch)
         if found is None:
             # In chunks, since the search copies what lies ahead whenever it hands out ids.
-            chunks = (stretch[i:i + CHUNK_CHARS] for i in range(0, len(stretch), CHUNK_CHARS))
+            chunks = [stretch[i:i + CHUNK_CHARS] for i in range(0, len(stretch), CHUNK_CHARS)]
             found = np.fromiter(self.stream(chunks), np.int32).tobytes()
         if len(stretch) <= 64:
             if len(self) >= REMEMBERED:
