@@ -63,6 +63,24 @@ def test_languages_of_held_out_texts(spark, tables):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+@pytest.mark.parametrize(("copies", "lines"), [(40, 1), (1, 400)])
+def test_languages_are_learnt_from_whole_texts(spark, tables, copies, lines):
+    # English lines, made up for the test, before every German text: one in many texts, or many in a long one.
+    opening = ("This page is part of the open archive and may be copied freely by everyone who names "
+               "the authors, the source and the date. ") * lines
+    held_out = language.in_fold(F.col("doc_id"), 4, 2)
+    docs = tables[0].filter(~held_out)
+    if copies == 1:
+        docs = docs.groupBy("lang").agg(F.min("doc_id").alias("doc_id"),
+                                        F.concat_ws(" ", F.collect_list("text")).alias("text"))
+    docs = (docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+            .select("lang", (F.col("doc_id") * copies + F.col("copy")).alias("doc_id"),
+                    F.when(F.col("lang") == "de", F.concat(F.lit(opening), "text")).otherwise(F.col("text")).alias("text")))
+    german = tables[0].filter(held_out & (F.col("lang") == "de"))
+    found = [r.lang_pred for r in language.identify_languages(german, language.learn_languages(docs)).collect()]
+    assert len(found) > 3 and np.mean([f == "de" for f in found]) > 0.9
+
+
 def test_phrases_equal_a_plain_greedy_parse():
     rng = np.random.default_rng(5)
     sample, text = (rng.integers(97, 101, n).astype(np.uint8) for n in (300, 200))

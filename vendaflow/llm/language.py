@@ -22,6 +22,8 @@ from vendaflow.llm.words import text_blocks
 
 SAMPLE_DOCUMENTS = 400      # per language
 SAMPLE_BYTES = 40_000       # per language, dealt evenly over its sample documents
+PIECE_BYTES = 100
+STRETCHES = 8               # of a text longer than the whole sample
 LANE = 256
 UNDETERMINED = "und"
 
@@ -110,25 +112,51 @@ class LanguageModel:
         return result
 
 
+def _stretches(text: str, place: Column) -> Column:
+    """``text``, or of a longer one ``SAMPLE_BYTES`` characters in stretches from all its parts."""
+    size = SAMPLE_BYTES // STRETCHES
+    part = F.length(text) / STRETCHES
+    starts = [(part * k + (part - size) * place).cast("int") + 1 for k in range(STRETCHES)]
+    return F.when(F.length(text) <= SAMPLE_BYTES, F.col(text)).otherwise(
+        F.concat_ws(" ", *[F.substring(text, start, F.lit(size)) for start in starts]))
+
+
+def spread_pieces(data: np.ndarray, share: int, place: float) -> np.ndarray:
+    """``share`` bytes of ``data`` in pieces from equal parts of it, each as far
+    into its part as ``place`` (0 to 1) says."""
+    if len(data) <= share:
+        return data
+    pieces = max(1, share // PIECE_BYTES)
+    size, part = share // pieces, len(data) / pieces
+    starts = (np.arange(pieces) * part + (part - size) * place).astype(int)
+    return data[(starts[:, None] + np.arange(size)).ravel()]
+
+
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
     """Build one automaton per language from a bounded sample of labelled rows.
 
     The sample takes the ``SAMPLE_DOCUMENTS`` rows of each language that come
-    first by a hash of ``key``, and ``SAMPLE_BYTES`` of them in all.  Rows
-    without text or language are left out."""
+    first by a hash of ``key``, and at most ``SAMPLE_BYTES`` of them in all:
+    with all rows taken, about 100 bytes of each.  These are pieces spread over
+    the whole text, at places given by another hash of ``key``, so an opening
+    that many texts share does not stand for the language.  Rows without text
+    or language are left out."""
     rank = F.xxhash64(key)
+    place = F.pmod(F.xxhash64(F.lit("place"), key), F.lit(1 << 20)) / (1 << 20)
     rows = (docs.filter(F.col(lang).isNotNull() & (F.length(text) > 0))
             .groupBy(F.col(lang).alias("lang"), F.pmod(rank, F.lit(SAMPLE_DOCUMENTS)).alias("slot"))
-            .agg(F.min_by(F.substring(text, 1, SAMPLE_BYTES), rank).alias("text"))
-            .orderBy("lang", "slot").toArrow())
+            .agg(F.min_by(F.struct(_stretches(text, place).alias("text"), place.alias("place")), rank).alias("row"))
+            .orderBy("lang", "slot").select("lang", "row.text", "row.place").toArrow())
     samples = {}
     for name in pc.unique(rows["lang"]).to_pylist():
-        texts = rows.filter(pc.equal(rows["lang"], name))["text"].combine_chunks()
+        own = rows.filter(pc.equal(rows["lang"], name))
+        texts, places = own["text"].combine_chunks(), own["place"].to_pylist()
         share = SAMPLE_BYTES // len(texts)
         parts = []
         for block in text_blocks(texts):
             data, bounds = folded(block.data, block.bounds)
-            parts += [data[a:min(a + share, b)] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            parts += [spread_pieces(data[a:b], share, place) for a, b, place in
+                      zip(bounds[:-1], bounds[1:], places[block.first:block.last], strict=True)]
         samples[name] = np.concatenate(parts)
     known = np.unique(np.concatenate([*samples.values(), np.zeros(0, np.uint8)]))
     symbol = np.zeros(256, np.intp)
