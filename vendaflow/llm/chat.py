@@ -35,29 +35,41 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256) ->
     """Formatted windows of ``turns`` (``conv_id, turn, role, text``).
 
     Returns ``conv_id, window, n_repeated, tokens, formatted, loss_spans``;
-    the spans are (start, length) in characters of ``formatted``.  Windows
-    start at multiples of half the room that system turn and history leave, so
-    one exceeds the budget only where a turn is longer than that half; turns
-    are never cut.  A leading turn of the role ``system`` is retained in every
-    window.  Turns with equal numbers follow in the order of role and text.
+    the spans are (start, length) in characters of ``formatted``.  A
+    conversation that fits the budget is one window.  A longer one is cut at
+    turns, at multiples of the room that the system turn, the history and the
+    longest turn leave.  A window repeats the turns that begin up to ``history``
+    tokens before its border and, if it opens with an answer, always the turn
+    before.  So one exceeds the budget only where a turn is longer than half
+    the room that system turn and history leave; turns are never cut.  A
+    leading turn of the role ``system`` is retained in every window.  Turns with equal numbers follow in the order of role and text.
     Null roles and texts count as empty; tokens are estimated from UTF-8 bytes."""
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("conv_id")
+    later_turns = whole.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
     rows = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                          F.coalesce("text", F.lit("")).alias("text"))
             .withColumn("tokens", F.ceil(F.octet_length("text") / BYTES_PER_TOKEN) + TURN_OVERHEAD_TOKENS)
             .withColumn("place", F.row_number().over(order))
             .withColumn("system", (F.col("place") == 1) & (F.col("role") == "system"))
             .withColumn("kept", F.first(F.when(F.col("system"), F.col("tokens")).otherwise(F.lit(0))).over(so_far))
-            .withColumn("stride", F.greatest(F.lit(1), F.floor((budget - history - F.col("kept")) / 2)))
+            .withColumn("longest", F.max(F.when(~F.col("system"), F.col("tokens")).otherwise(0)).over(whole))
+            .withColumn("stride", F.greatest(F.lit(1), F.lit(history), budget - F.col("kept") - F.col("longest")
+                                             - F.greatest(F.lit(history), F.col("longest"))))
             .withColumn("before", F.sum("tokens").over(so_far) - F.col("tokens")
                         - F.when(F.col("system"), 0).otherwise(F.col("kept")))
-            .withColumn("window", F.floor(F.col("before") / F.col("stride"))))
-    following = (F.col("window") + 1) * F.col("stride")
+            .withColumn("window", F.when(F.sum("tokens").over(whole) <= budget, F.lit(0).cast("long"))
+                        .otherwise(F.floor(F.col("before") / F.col("stride"))))
+            .withColumn("opens", F.col("window") != F.lag("window").over(order))
+            .withColumn("next", F.last(F.when(F.col("opens"), F.struct("window", "place", "role")), ignorenulls=True)
+                        .over(later_turns)))
+    recent = F.col("next.window") * F.col("stride") - F.col("before") <= history
+    asked = (F.col("next.role") == "assistant") & (F.col("next.place") == F.col("place") + 1)
     copies = F.array(
         F.struct(F.col("window").alias("window"), F.lit(False).alias("repeated")),
-        F.struct(F.when(~F.col("system") & (following - F.col("before") <= history), F.col("window") + 1)
-                 .alias("window"), F.lit(True).alias("repeated")))
+        F.struct(F.when(~F.col("system") & (recent | asked), F.col("next.window")).alias("window"),
+                 F.lit(True).alias("repeated")))
     message = F.struct("place", "repeated", "role", "text", "tokens").alias("message")
     placed = (rows.withColumn("copy", F.explode(copies)).filter("copy.window is not null")
               .select("conv_id", "copy.window", "copy.repeated", "place", "role", "text", "tokens")
