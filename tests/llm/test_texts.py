@@ -33,6 +33,21 @@ def test_reparameterised_items_are_found(spark):
     assert decontaminate.find_benchmark_items(docs.limit(0), items).count() == 0
 
 
+def pairs(spark, docs, items):
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, items).collect()}
+
+
+def test_verbatim_copies_of_any_item_are_found(spark):
+    # Items made up for the test: titles, capitals, few words, scripts without spaces.
+    items = ["The Old Grey Heron Sleeps Near Quiet Water", "NAME ALL SEVEN HILLS OF THE OLD TOWN NOW", "Define osmosis",
+             "水的沸点是多少度？", "น้ำเดือดที่กี่องศา", "Qui a peint «la Joconde»"]
+    docs = [f"see {i}, or not" if i.isascii() else f"我们问{i}然后回答" for i in items]
+    assert pairs(spark, [*docs, "define the osmosis", "水的沸点", "the old heron", "?!"], [*items, "?!"]) == {
+        (k, k) for k in range(len(items))}
+
+
 def test_verbatim_items_equal_a_plain_search(spark, sf01):
     docs, items = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "benchmark"))
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, items).collect()}

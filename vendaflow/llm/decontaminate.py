@@ -3,23 +3,27 @@
 Both sides are brought to templates: numbers, units after a number and names
 (capitalised words inside a sentence) become typed placeholders.  Windows of
 template words are hashed and joined.  Along each alignment of a document with
-an item the replaced values must agree: the same value stands for the same
-value throughout, in both directions."""
+an item the same value must stand for the same value throughout.
+
+Besides, runs of original words are compared, so a verbatim copy of a whole
+item is found whatever it is made of."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaflow.llm.bitmap import build_bitmap, passes
-from vendaflow.llm.words import Block, list_array, mix, text_blocks
+from vendaflow.llm.words import Block, Words, list_array, mix, text_blocks
 
 WINDOW = 5
 COVERAGE = 0.4
+RUN = 13
 UNITS = ("mm cm m km g kg mg t l ml s ms min h hz kw mb gb inch inches foot feet yard yards mile miles "
          "ounce ounces pound pounds gallon gallons second seconds minute minutes hour hours day days week weeks "
          "month months year years dollar dollars euro euros cent cents percent degree degrees liter liters "
@@ -30,6 +34,18 @@ _SEPARATORS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?:\n"))
 _NUMBER, _UNIT, _NAME = mix(np.arange(1, 4, dtype=np.uint64))
 
+# Characters outside ASCII by their first two bytes in UTF-8: punctuation, and
+# letters of scripts without spaces (Thai to Myanmar, Khmer, Chinese, Japanese, Yi).
+_MARK, _ALONE = 1, 2
+_KINDS = np.zeros((256, 256), np.uint8)
+for _lead, _from, _to, _kind in [
+        (0xC2, 0x80, 0xBF, _MARK), (0xE2, 0x80, 0x81, _MARK), (0xE3, 0x80, 0x80, _MARK), (0xE0, 0xB8, 0xBF, _ALONE),
+        (0xE1, 0x80, 0x82, _ALONE), (0xE1, 0x9E, 0x9F, _ALONE), (0xE2, 0xBA, 0xBF, _ALONE), (0xE3, 0x81, 0xBF, _ALONE),
+        (0xE4, 0x80, 0xBF, _ALONE), (0xE5, 0x80, 0xBF, _ALONE), (0xE6, 0x80, 0xBF, _ALONE), (0xE7, 0x80, 0xBF, _ALONE),
+        (0xE8, 0x80, 0xBF, _ALONE), (0xE9, 0x80, 0xBF, _ALONE), (0xEA, 0x80, 0x93, _ALONE), (0xEF, 0xA4, 0xAB, _ALONE),
+        (0xEF, 0xBC, 0xBF, _ALONE), (0xF0, 0xA0, 0xBF, _ALONE)]:
+    _KINDS[_lead, _from:_to + 1] = _kind
+
 
 def _unit_hashes() -> np.ndarray:
     block = next(text_blocks(pa.array([UNITS])))
@@ -57,71 +73,147 @@ def templates(block: Block, units: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return shown, words.hashes, number | unit | name, words.bounds
 
 
-def _windows(docs: DataFrame, size: int, bitmap: np.ndarray | None) -> DataFrame:
-    """Hashed template windows of ``docs`` (``id, text``): ``id, at, window, slots, total``.
-
-    ``slots`` are the replaced values in order, ``total`` is the text's number
-    of windows.  With a bitmap only windows that may be listed are returned.
-    Windows with fewer than two words left are passed over."""
+def original_words(block: Block) -> Words:
+    """Words as they are; a letter of a script without spaces is a word."""
+    data = block.data
+    lead = np.flatnonzero(data >= 0xC2)
+    kind = _KINDS[data[lead], data[np.minimum(lead + 1, len(data) - 1)]]
+    size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    mark, alone = kind == _MARK, kind == _ALONE
+    if mark.any():
+        data = data.copy()
+        for k in range(3):
+            data[lead[mark & (size > k)] + k] = 32
+    breaks = np.concatenate([lead[alone], lead[alone] + size[alone]])
+    return replace(block, data=data).words(_SEPARATORS, breaks[breaks < len(data)])
+
+
+def _joined(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every ``size`` neighbours."""
+    n = max(0, len(hashes) - size + 1)
+    window = np.zeros(n, np.uint64)
+    for k in range(size):
+        window = window * np.uint64(0xD6E8FEB86659FD93) + hashes[k:n + k]
+    return mix(window)
+
+
+def _windows(docs: DataFrame, size: int, run: int, listed: tuple[np.ndarray, list[int]] | None = None) -> DataFrame:
+    """Hashed windows of ``docs`` (``id, text``): ``id, run, at, window, slots, places, total``.
+
+    ``run`` is 0 for template windows; those with fewer than two words left are
+    passed over.  Their ``slots`` are the replaced values in order, ``places``
+    their positions.  For windows of
+    original words ``run`` is their length: the given one, or all words of a
+    shorter text.  ``total`` is the text's number of windows of the kind.  With
+    ``listed``, a bitmap and lengths of runs, only windows that may be listed
+    are returned, and each run once a text."""
+
+    def rows(ids: pa.Array, first: int, owner: np.ndarray, kind: int, at: np.ndarray, window: np.ndarray,
+             slots: pa.Array, places: pa.Array, total: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(owner + first)), pa.array(np.full(len(at), kind), pa.int64()), pa.array(at, pa.int64()),
+             pa.array(window.view(np.int64)), slots, places, pa.array(total, pa.int64())],
+            names=["id", "run", "at", "window", "slots", "places", "total"])
+
+    def template_rows(block: Block, ids: pa.Array, units: np.ndarray) -> pa.RecordBatch:
+        shown, original, slot, bounds = templates(block, units)
+        window = _joined(shown, size)
+        n = len(window)
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        replaced = np.concatenate([[0], np.cumsum(slot)])
+        wanted = (owner[:n] == owner[len(owner) - n:]) & (replaced[len(slot) - n + 1:] - replaced[:n] <= size - 2)
+        total = np.bincount(owner[:n][wanted], minlength=len(bounds))
+        if listed:
+            wanted &= passes(listed[0], window)
+        at = np.flatnonzero(wanted)
+        place = np.arange(len(shown)) - bounds[owner]
+        within = [slot[i:i + size] for i in at]
+        return rows(ids, block.first, owner[at], 0, at - bounds[owner[at]], window[at],
+                    list_array([original[i:i + size][w] for i, w in zip(at, within, strict=True)]),
+                    list_array([place[i:i + size][w] for i, w in zip(at, within, strict=True)]), total[owner[at]])
+
+    def run_rows(block: Block, ids: pa.Array) -> Iterator[pa.RecordBatch]:
+        words = original_words(block)
+        counts = np.diff(words.bounds)
+        owner = np.repeat(np.arange(len(counts)), counts)
+        for length in listed[1] if listed else np.unique(np.minimum(counts[counts > 0], run)).tolist():
+            window = _joined(words.hashes, length) ^ np.uint64(length)
+            n = len(window)
+            wanted = owner[:n] == owner[len(owner) - n:]
+            if listed:
+                wanted &= passes(listed[0], window)
+            else:
+                wanted &= np.minimum(counts, run)[owner[:n]] == length
+            at = np.flatnonzero(wanted)
+            if listed:
+                order = np.lexsort((at, window[at], owner[at]))
+                at = at[order]
+                new = np.ones(len(at), bool)
+                new[1:] = (window[at][1:] != window[at][:-1]) | (owner[at][1:] != owner[at][:-1])
+                at = at[new]
+            none = list_array([np.zeros(0, np.int64)] * len(at))
+            yield rows(ids, block.first, owner[at], length, at - words.bounds[owner[at]], window[at], none, none,
+                       counts[owner[at]] - length + 1)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = _unit_hashes()
         for batch in source:
             for block in text_blocks(batch.column("text")):
-                shown, original, slot, bounds = templates(block, units)
-                n = len(shown) - size + 1
-                if n < 1:
-                    continue
-                window = np.zeros(n, np.uint64)
-                for k in range(size):
-                    window = window * np.uint64(0xD6E8FEB86659FD93) + shown[k:n + k]
-                window = mix(window)
-                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                replaced = np.concatenate([[0], np.cumsum(slot)])
-                wanted = (owner[:n] == owner[size - 1:]) & (replaced[size:] - replaced[:n] <= size - 2)
-                total = np.bincount(owner[:n][wanted], minlength=len(bounds))
-                if bitmap is not None:
-                    wanted &= passes(bitmap, window)
-                at = np.flatnonzero(wanted)
-                slots = [original[i:i + size][slot[i:i + size]] for i in at]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(owner[at] + block.first)),
-                     pa.array(at - bounds[owner[at]], pa.int64()), pa.array(window[at].view(np.int64)),
-                     list_array(slots), pa.array(total[owner[at]], pa.int64())],
-                    names=["id", "at", "window", "slots", "total"])
-
-    return docs.mapInArrow(batches, "id long, at long, window long, slots array<long>, total long")
+                if len(block.data):
+                    yield template_rows(block, batch.column("id"), units)
+                    yield from run_rows(block, batch.column("id"))
+
+    return docs.mapInArrow(batches, "id long, run long, at long, window long, slots array<long>, places array<long>, "
+                                    "total long")
+
+
+def _agreeing(windows: Column) -> Column:
+    """Places of an alignment's windows, none if replaced values disagree."""
+    links = F.flatten(F.transform(windows, lambda w: w["names"]))
+    different = lambda value: F.size(F.array_distinct(F.transform(links, value)))
+    pairs = different(lambda n: F.struct(n["old"], n["new"]))
+    same = (pairs == different(lambda n: n["old"])) & (pairs == different(lambda n: n["new"]))
+    return F.when(same, F.transform(windows, lambda w: w["item_at"]))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
-                         coverage: float = COVERAGE) -> DataFrame:
+                         coverage: float = COVERAGE, run: int = RUN) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, item_id, matched_windows, coverage``.
 
-    A pair is returned if at least the given share of the item's windows occurs
-    in the document with consistent values.  Texts shorter than a window, null
-    and empty ones among them, match nothing.  Rows that repeat an id count as
-    one document."""
+    A pair is returned if at least the given share of the item's template
+    windows occurs in the document with consistent names, or that share of its
+    runs of ``run`` consecutive original words.
+    Of an item with fewer words all have to follow one another, so an item of
+    one word is found wherever that word is.  In scripts without spaces each
+    letter counts as a word.  ``matched_windows`` and ``coverage`` are those of
+    the kind of window with the larger share.  Texts without words match
+    nothing.  Rows that repeat an id count as one document."""
     items = _windows(benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")),
-                     window, None)
-    items = items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "window",
-                         F.col("slots").alias("item_slots"), "total")
-    bitmap = build_bitmap(items, "window")
-    found = _windows(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")), window, bitmap)
-    pair = F.explode_outer(F.arrays_zip("item_slots", "slots")).alias("pair")
-    aligned = (found.drop("total").join(items, "window")
-               .select("id", "item_id", "item_at", "total", (F.col("at") - F.col("item_at")).alias("shift"), pair)
-               .groupBy("id", "item_id", "shift")
-               .agg(F.collect_set("item_at").alias("places"), F.first("total").alias("total"),
-                    F.size(F.collect_set(F.when(F.col("pair").isNotNull(), F.col("pair")))).alias("pairs"),
-                    F.size(F.collect_set("pair.item_slots")).alias("item_values"),
-                    F.size(F.collect_set("pair.slots")).alias("doc_values"))
-               .filter("pairs = item_values and pairs = doc_values"))
-    return (aligned.select("id", "item_id", "total", F.explode("places").alias("place")).distinct()
-            .groupBy("id", "item_id").agg(F.count(F.lit(1)).alias("matched_windows"), F.first("total").alias("total"))
-            .withColumn("coverage", F.col("matched_windows") / F.col("total"))
-            .filter(F.col("coverage") >= coverage)
-            .select(F.col("id").alias("doc_id"), "item_id", "matched_windows", "coverage"))
+                     window, run)
+    items = items.select(F.col("id").alias("item_id"), "run", F.col("at").alias("item_at"), "window",
+                         F.col("slots").alias("item_slots"), "places", "total")
+    lengths = [r.run for r in items.filter("run > 0").select("run").distinct().collect()]   # at most ``run``
+    found = _windows(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")), window, run,
+                     (build_bitmap(items, "window"), sorted(lengths)))
+    names = F.transform(F.filter(F.arrays_zip("places", "item_slots", "slots"), lambda s: s["places"] >= 0),
+                        lambda s: F.struct(s["places"].alias("place"), s["item_slots"].alias("old"),
+                                           s["slots"].alias("new")))
+    aligned = (found.drop("total", "places").join(items, ["run", "window"])
+               .select("id", "item_id", "run", "total", (F.col("at") - F.col("item_at")).alias("shift"),
+                       F.struct("item_at", (F.col("item_slots") == F.col("slots")).alias("same"),
+                                names.alias("names")).alias("w"))
+               .groupBy("id", "item_id", "run", "shift")
+               .agg(F.collect_set("w").alias("windows"), F.first("total").alias("total")))
+    verbatim = F.col("run") > 0
+    share = lambda kind: F.struct(
+        (F.count(F.when(kind, 1)) / F.max(F.when(kind, F.col("total")))).alias("coverage"),
+        F.count(F.when(kind, 1)).alias("matched_windows"))
+    return (aligned.select("id", "item_id", "run", "total", F.explode(_agreeing(F.col("windows"))).alias("place"))
+            .distinct().groupBy("id", "item_id")
+            .agg(F.greatest(share(verbatim), share(~verbatim)).alias("best"))
+            .filter(F.col("best.coverage") >= coverage)
+            .select(F.col("id").alias("doc_id"), "item_id", "best.matched_windows", "best.coverage"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:

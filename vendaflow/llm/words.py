@@ -53,8 +53,8 @@ class Block:
     data: np.ndarray     # uint8, all bytes
     bounds: np.ndarray   # last - first + 1 offsets into data
 
-    def words(self, separators: np.ndarray = _SPACE) -> Words:
-        """Hash every word of the block."""
+    def words(self, separators: np.ndarray = _SPACE, breaks: np.ndarray | None = None) -> Words:
+        """Hash every word of the block; words also end at the offsets ``breaks``."""
         global _powers, _inverse_powers
         n = len(self.data)
         inside = np.empty(n + 2, bool)
@@ -62,7 +62,7 @@ class Block:
         inside[1:-1] = ~separators[self.data]
         opens = inside[1:-1] & ~inside[:-2]
         closes = inside[1:-1] & ~inside[2:]
-        edges = self.bounds[1:-1]
+        edges = self.bounds[1:-1] if breaks is None else np.concatenate([self.bounds[1:-1], breaks])
         edges = edges[(edges > 0) & (edges < n)]
         opens[edges] |= inside[1:-1][edges]
         closes[edges - 1] |= inside[1:-1][edges - 1]
