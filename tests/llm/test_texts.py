@@ -48,6 +48,15 @@ def test_verbatim_copies_of_any_item_are_found(spark):
         (k, k) for k in range(len(items))}
 
 
+def test_numbers_may_coincide_or_part(spark):
+    # Questions made up for the test.
+    items = ["A box holds 3 red and 3 blue pens while another box holds nothing at all",
+             "A rope is cut into 3 long and 5 short parts before lunch on a rainy day"]
+    docs = ["A box holds 4 red and 5 blue pens while some crate stays empty",
+            "A rope is cut into 4 long and 4 short parts, then thrown away"]
+    assert pairs(spark, docs, items) == {(0, 0), (1, 1)}
+
+
 def test_verbatim_items_equal_a_plain_search(spark, sf01):
     docs, items = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "benchmark"))
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, items).collect()}

@@ -3,7 +3,7 @@
 Both sides are brought to templates: numbers, units after a number and names
 (capitalised words inside a sentence) become typed placeholders.  Windows of
 template words are hashed and joined.  Along each alignment of a document with
-an item the same value must stand for the same value throughout.
+an item a name must stand for the same name; numbers and units are free.
 
 Besides, runs of original words are compared, so a verbatim copy of a whole
 item is found whatever it is made of."""
@@ -102,7 +102,7 @@ def _windows(docs: DataFrame, size: int, run: int, listed: tuple[np.ndarray, lis
 
     ``run`` is 0 for template windows; those with fewer than two words left are
     passed over.  Their ``slots`` are the replaced values in order, ``places``
-    their positions.  For windows of
+    the positions of names among them and -1 for others.  For windows of
     original words ``run`` is their length: the given one, or all words of a
     shorter text.  ``total`` is the text's number of windows of the kind.  With
     ``listed``, a bitmap and lengths of runs, only windows that may be listed
@@ -126,7 +126,7 @@ def _windows(docs: DataFrame, size: int, run: int, listed: tuple[np.ndarray, lis
         if listed:
             wanted &= passes(listed[0], window)
         at = np.flatnonzero(wanted)
-        place = np.arange(len(shown)) - bounds[owner]
+        place = np.where(shown == _NAME, np.arange(len(shown)) - bounds[owner], -1)
         within = [slot[i:i + size] for i in at]
         return rows(ids, block.first, owner[at], 0, at - bounds[owner[at]], window[at],
                     list_array([original[i:i + size][w] for i, w in zip(at, within, strict=True)]),
@@ -168,12 +168,22 @@ def _windows(docs: DataFrame, size: int, run: int, listed: tuple[np.ndarray, lis
 
 
 def _agreeing(windows: Column) -> Column:
-    """Places of an alignment's windows, none if replaced values disagree."""
-    links = F.flatten(F.transform(windows, lambda w: w["names"]))
-    different = lambda value: F.size(F.array_distinct(F.transform(links, value)))
-    pairs = different(lambda n: F.struct(n["old"], n["new"]))
-    same = (pairs == different(lambda n: n["old"])) & (pairs == different(lambda n: n["new"]))
-    return F.when(same, F.transform(windows, lambda w: w["item_at"]))
+    """Places of an alignment's windows whose names agree with the alignment.
+
+    A name agrees if it stands for the same name at most of the places of
+    either.  Windows with equal originals always count."""
+    once = lambda value, then: F.transform(F.array(value), then)[0]
+    count = lambda rows, test: F.size(F.filter(rows, test))
+    links = F.array_distinct(F.flatten(F.transform(windows, lambda w: w["names"])))
+    value = lambda n: F.struct(n["old"].alias("old"), n["new"].alias("new"))
+    agreed = lambda links: F.filter(F.array_distinct(F.transform(links, value)), lambda v: (
+        2 * count(links, lambda n: (n["old"] == v["old"]) & (n["new"] == v["new"]))
+        > F.greatest(count(links, lambda n: n["old"] == v["old"]), count(links, lambda n: n["new"] == v["new"]))))
+    kept = lambda good: F.transform(
+        F.filter(windows, lambda w: w["same"] | F.forall(w["names"], lambda n: F.array_contains(good, value(n)))),
+        lambda w: w["item_at"])
+    return F.when(F.forall(windows, lambda w: w["same"] | (F.size(w["names"]) == 0)),
+                  F.transform(windows, lambda w: w["item_at"])).otherwise(once(once(links, agreed), kept))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
