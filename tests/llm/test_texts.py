@@ -57,6 +57,12 @@ def test_numbers_may_coincide_or_part(spark):
     assert pairs(spark, docs, items) == {(0, 0), (1, 1)}
 
 
+def test_a_part_of_a_long_passage_is_found(spark):
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
+    docs = [" ".join(["before", *words[90:190], "after"]), " ".join(words[90:102])]
+    assert pairs(spark, docs, [" ".join(words)]) == {(0, 0)}
+
+
 def test_verbatim_items_equal_a_plain_search(spark, sf01):
     docs, items = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "benchmark"))
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, items).collect()}

@@ -6,7 +6,7 @@ template words are hashed and joined.  Along each alignment of a document with
 an item a name must stand for the same name; numbers and units are free.
 
 Besides, runs of original words are compared, so a verbatim copy of a whole
-item is found whatever it is made of."""
+item, or of a long enough part of it, is found whatever it is made of."""
 
 from __future__ import annotations
 
@@ -192,8 +192,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "d
     """Documents that hold a benchmark item: ``doc_id, item_id, matched_windows, coverage``.
 
     A pair is returned if at least the given share of the item's template
-    windows occurs in the document with consistent names, or that share of its
-    runs of ``run`` consecutive original words.
+    windows occurs in the document with consistent names, or if ``run``
+    consecutive original words of the item do, whatever share of it they are.
     Of an item with fewer words all have to follow one another, so an item of
     one word is found wherever that word is.  In scripts without spaces each
     letter counts as a word.  ``matched_windows`` and ``coverage`` are those of
@@ -221,8 +221,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "d
         F.count(F.when(kind, 1)).alias("matched_windows"))
     return (aligned.select("id", "item_id", "run", "total", F.explode(_agreeing(F.col("windows"))).alias("place"))
             .distinct().groupBy("id", "item_id")
-            .agg(F.greatest(share(verbatim), share(~verbatim)).alias("best"))
-            .filter(F.col("best.coverage") >= coverage)
+            .agg(F.greatest(share(verbatim), share(~verbatim)).alias("best"), F.bool_or(verbatim).alias("verbatim"))
+            .filter(F.col("verbatim") | (F.col("best.coverage") >= coverage))
             .select(F.col("id").alias("doc_id"), "item_id", "best.matched_windows", "best.coverage"))
 
 
