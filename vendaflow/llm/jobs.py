@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendaflow.llm import (
-    decontaminate, exact_dedup, language, near_dedup, pieces, quality, toxicity, url_filter, warc)
+    decontaminate, exact_dedup, fill_in_middle, language, near_dedup, pieces, quality, token_counts, toxicity,
+    url_filter, warc)
 from vendaflow.llm.scratch import Scratch
 from vendaflow.session import materialize
 from vendaflow.sources.tables import read_table
@@ -92,5 +93,28 @@ def document_tokens(spark: SparkSession, tables_dir: str, model_path: str | None
                           (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
 
 
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill gaps, and restored again; texts are given as digests."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    made = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(docs).drop("text"))
+    return made.select("doc_id", F.col("fim_lines").alias("n"), F.col("fim_form").alias("form"),
+                       F.col("fim_prefix_chars").alias("prefix_chars"), F.col("fim_middle_chars").alias("middle_chars"),
+                       F.sha2("fim_text", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None,
+                          cache_folder: str | None = None) -> DataFrame:
+    """Number of tokens of every document, and whether it exceeds 512.
+
+    The tokenizer is by default the byte-level one in ``TOKENIZER_DIR``.  Without a
+    folder for the cache, the run starts with an empty one and drops it at the end."""
+    tokenizer = token_counts.Tokenizer.read(
+        spark, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = read_table(spark, tables_dir, "documents")
+    with Scratch(spark, "count-cache") as scratch:
+        cache = token_counts.CountCache(spark, cache_folder or f"{scratch.folder}/counts")
+        return token_counts.count_tokens(docs, tokenizer, cache)
+
+
 def default_piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
