@@ -55,7 +55,7 @@ def monthly_items_sold(sales: DataFrame, items_col: str = "Amount") -> DataFrame
             .agg(money_sum(items_col).alias("ItemsSold")))
 
 
-def _orders_per_month(sales: DataFrame, items_col: str) -> DataFrame:
+def order_sums(sales: DataFrame, items_col: str = "Amount") -> DataFrame:
     """First aggregation level: one row per order and month."""
     return (dated_lines(sales, "OrderNumber", "Total", F.col(items_col).alias("_items"))
             .groupBy(*MONTH_KEY, "OrderNumber")
@@ -74,7 +74,16 @@ def monthly_average_ticket(sales: DataFrame) -> DataFrame:
 
 def monthly_metrics(sales: DataFrame, items_col: str = "Amount") -> DataFrame:
     """ItemsSold, TotalSales, MediumTicket and OrderCount per tenant and month."""
-    per_order = _orders_per_month(sales, items_col)
+    return metrics_of_orders(order_sums(sales, items_col))
+
+
+def combined_orders(sums: DataFrame) -> DataFrame:
+    """One row per order and month of ``order_sums`` that were taken over parts of the lines."""
+    return sums.groupBy(*MONTH_KEY, "OrderNumber").agg(F.sum("_total").alias("_total"), F.sum("_items").alias("_items"))
+
+
+def metrics_of_orders(per_order: DataFrame) -> DataFrame:
+    """Second aggregation level: orders to months."""
     per_month = per_order.groupBy(*MONTH_KEY).agg(
         F.coalesce(F.sum("_items"), F.lit(0)).alias("_items"),
         F.coalesce(F.sum("_total"), F.lit(0)).alias("_total"),

@@ -24,16 +24,31 @@ def distinct_clients(sales: DataFrame) -> DataFrame:
     return sales.select(TENANT, "Client").distinct()
 
 
+def client_sums(sales: DataFrame) -> DataFrame:
+    """Last sale, number of dated lines and revenue per client."""
+    return sales.groupBy(*CLIENT_KEY).agg(F.max("SaleDateTime").alias("_last"), F.count("SaleDateTime").alias("_dated"),
+                                          F.sum("Total").alias("_total"))
+
+
+def combined_clients(sums: DataFrame) -> DataFrame:
+    """One row per client of ``client_sums`` that were taken over parts of the lines."""
+    return sums.groupBy(*CLIENT_KEY).agg(F.max("_last").alias("_last"), F.sum("_dated").alias("_dated"),
+                                         F.sum("_total").alias("_total"))
+
+
+def dated_clients(per_client: DataFrame) -> DataFrame:
+    """MaxPurchaseDate, Frequency and Total of every client with a dated line."""
+    return (per_client.where(F.col("_last").isNotNull())
+            .select(*CLIENT_KEY, F.col("_last").alias("MaxPurchaseDate"), F.col("_dated").cast("int").alias("Frequency"),
+                    F.coalesce("_total", F.lit(0)).cast(MONEY).alias("Total")))
+
+
 def client_aggregates(sales: DataFrame) -> DataFrame:
     """Last sale, dated-line count and total revenue per client with a dated line.
 
     Revenue sums every line of the client, dated or not; nulls count 0.
     """
-    return (sales.groupBy(*CLIENT_KEY)
-            .agg(F.max("SaleDateTime").alias("MaxPurchaseDate"),
-                 F.count("SaleDateTime").cast("int").alias("Frequency"),
-                 F.coalesce(F.sum("Total"), F.lit(0)).cast(MONEY).alias("Total"))
-            .where(F.col("MaxPurchaseDate").isNotNull()))
+    return dated_clients(client_sums(sales))
 
 
 def last_purchase(sales: DataFrame) -> DataFrame:
@@ -76,8 +91,12 @@ def client_recency(sales: DataFrame) -> DataFrame:
 
 def rfm_features(sales: DataFrame, min_clients: int = 1) -> DataFrame:
     """One row per client: Recency (days), Frequency (lines), Total (revenue)."""
-    return (with_recency(client_aggregates(sales), min_clients)
-            .select(*CLIENT_KEY, "Recency", "Frequency", "Total"))
+    return features_of_clients(client_aggregates(sales), min_clients)
+
+
+def features_of_clients(per_client: DataFrame, min_clients: int = 1) -> DataFrame:
+    """The features, given what ``client_aggregates`` returns."""
+    return with_recency(per_client, min_clients).select(*CLIENT_KEY, "Recency", "Frequency", "Total")
 
 
 def segmentable_tenants(features: DataFrame, min_clients: int = 4) -> DataFrame:

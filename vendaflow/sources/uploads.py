@@ -61,6 +61,12 @@ def parse_parallelism(spark) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle)
 
 
+def precedence() -> Column:
+    """Of all rows of a file, the one with the smallest value stands for it."""
+    return F.struct(F.col("payload").isNull().alias("no_payload"), "uploaded_at", "payload", "ExCompanyId",
+                    F.col("file_name").isNull().alias("no_name"), "file_name")
+
+
 def pending_uploads(uploads: DataFrame) -> DataFrame:
     """One row per file_id whose every row is still in state 0.
 
@@ -75,9 +81,7 @@ def pending_uploads(uploads: DataFrame) -> DataFrame:
     waiting = (uploads.where(F.col("state") == STATE_PENDING)
                .repartition(parse_parallelism(uploads.sparkSession), "file_id")
                .join(done, "file_id", "left_anti"))
-    first = F.min(F.struct(F.col("payload").isNull(), "uploaded_at", "payload", "ExCompanyId",
-                           F.col("file_name").isNull(), "file_name")).alias("_f")
-    return (waiting.groupBy("file_id").agg(first)
+    return (waiting.groupBy("file_id").agg(F.min(precedence()).alias("_f"))
             .select("file_id", "_f.ExCompanyId", "_f.payload", "_f.file_name", "_f.uploaded_at"))
 
 

@@ -18,6 +18,7 @@ from vendaflow.plans.ingest import judge
 from vendaflow.schemas import STATE_PENDING, UPLOAD_LOG_DDL
 from vendaflow.session import materialize
 from vendaflow.sinks.versions import VersionStore
+from vendaflow.sources.uploads import pending_uploads
 from vendaflow.streaming.uploads_stream import DEFAULT_TRIGGER, stream_source, upload_stream
 
 
@@ -28,8 +29,8 @@ def apply_changes(changes: DataFrame, store: VersionStore, run_id: int, source:
                          .join(known, "file_id", "left").where("_known is null or seq > _known")
                          .select("file_id", "seq"))
     waiting = changes.where((F.col("state") == STATE_PENDING) & ~F.col("deleted"))
-    result = judge(waiting.join(newest, ["file_id", "seq"], "left_semi")
-                   .withColumnRenamed("changed_at", "uploaded_at"))
+    result = judge(pending_uploads(waiting.join(newest, ["file_id", "seq"], "left_semi")
+                                   .withColumnRenamed("changed_at", "uploaded_at")))
     store.write_run("version_lines", result.loaded.join(newest, "file_id"), run_id, source)
     store.write_run("version_quarantine", result.rejected.join(newest, "file_id"), run_id, source)
     store.write_run("versions", newest.join(result.verdicts, "file_id", "left"), run_id, source)
