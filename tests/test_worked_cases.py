@@ -129,7 +129,7 @@ def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
             store.replace_segments(segments)
             store.append_segment_snapshot(segments, dt.date(2024, 1, 1))
         for table in ("segments", "segment_history"):
-            assert len(list((tmp_path / table).glob("*/rows/*/*.parquet"))) > 2 * 2
+            assert len(list((tmp_path / table).glob("*/rows/*/*/*.parquet"))) > 2 * 2
         assert store.segments().count() == store.append_segment_snapshot(segments, dt.date(2024, 1, 1)).count() == 60_000
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
