@@ -137,3 +137,17 @@ def test_tokens_decode_to_the_same_text(spark, sf001, model_file):
     rows = pieces.decode_tokens(pieces.encode_texts(docs, model), model).collect()
     assert sorted(r.decoded for r in rows) == sorted(t or "" for t in texts)
     assert all(r.decoded == (r.text or "") for r in rows)
+
+
+def test_ids_are_those_of_the_streaming_search(spark, model_file):
+    """Stretches that are searched together, alone or from memory have the same ids."""
+    model = pieces.PieceModel(pieces.read_model(spark, model_file))
+    rng = random.Random(4)
+    letters = "etaoinsrhldETAé.,;\n\n    0123日\t"
+    texts = ["".join(rng.choice(letters) for _ in range(rng.choice([1, 3, 30, 300]))) for _ in range(300)]
+    texts += ["", "\n", " \n ", "a" * 200, "the end\nof the\n\nline", "internationalization of uncharacteristically"]
+    for batch in (texts[:100], texts, texts[::-1]):
+        for text, ids in zip(batch, model.encode(batch)):
+            spelled = pieces.SPACE + text.replace(" ", pieces.SPACE) if text else ""
+            assert ids.tolist() == list(model.stream([spelled]))
+    assert model.trie.search([]) == []

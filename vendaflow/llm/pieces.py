@@ -4,7 +4,10 @@ The search keeps scores and back-pointers only for a window as long as the
 longest piece.  Whenever all paths that can still win pass through one
 boundary, the ids up to there are final and are handed out.  No piece holds a
 space after another character, so paths always meet where a word begins; the
-ids of such stretches are remembered and reused."""
+ids of such stretches are remembered and reused.
+
+Short stretches that a batch of texts brings anew are searched together: all move on
+by one character at a time, each with its own window."""
 
 from __future__ import annotations
 
@@ -23,9 +26,9 @@ from vendaflow.llm.schemas import extended
 from vendaflow.llm.words import list_array
 
 SPACE = "▁"
-REMEMBERED = 300_000      # stretches in each of two generations
+REMEMBERED = 500_000      # stretches
+SHORT = 40                # characters of a stretch that is searched together with others
 CHUNK_CHARS = 256
-_STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 def read_model(spark, path: str) -> bytes:
@@ -33,6 +36,95 @@ def read_model(spark, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
+class Trie:
+    """The pieces letter by letter, to look up many beginnings at once.
+
+    A node is reached from its parent by one character.  Both together are its key, which
+    has a place in the first table or, where that is taken, in the second."""
+
+    _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, pieces: dict[str, tuple[float, int]]):
+        beginnings = sorted({p[:k] for p in pieces for k in range(1, len(p) + 1)}, key=len)
+        nodes = {"": 0} | {b: i for i, b in enumerate(beginnings, 1)}
+        self.scores = np.array([math.nan] + [pieces.get(b, (math.nan,))[0] for b in beginnings])
+        self.ids = np.array([-1] + [pieces.get(b, (0, -1))[1] for b in beginnings], np.int32)
+        self.keys = np.array([2**63] + [self._key(nodes[b[:-1]], ord(b[-1])) for b in beginnings], np.uint64)
+        self.longest = len(beginnings[-1])
+        numbers = np.arange(len(self.keys), dtype=np.int32)
+        self.first = np.zeros(1 << 20, np.int32)
+        self.first[self._place(self.keys, self._SPREAD, 44)] = numbers
+        left = numbers[self.first[self._place(self.keys, self._SPREAD, 44)] != numbers]
+        spreads = np.random.default_rng(1)
+        while True:
+            self.spread = spreads.integers(2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+            places = self._place(self.keys[left], self.spread, 44)
+            if len(np.unique(places)) == len(left):
+                break
+        self.second = np.zeros(1 << 20, np.int32)
+        self.second[places] = left
+
+    @staticmethod
+    def _key(node, character):
+        return (node << 21) + character
+
+    @staticmethod
+    def _place(keys: np.ndarray, spread: np.uint64, bits: int) -> np.ndarray:
+        return ((keys ^ (keys >> np.uint64(19))) * spread) >> np.uint64(bits)
+
+    def step(self, nodes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """The nodes reached by one more character; 0 where no piece begins so."""
+        keys = self._key(nodes, characters)
+        found = self.first[self._place(keys, self._SPREAD, 44)]
+        missed = np.flatnonzero(self.keys[found] != keys)
+        other = self.second[self._place(keys[missed], self.spread, 44)]
+        found[missed] = np.where(self.keys[other] == keys[missed], other, 0)
+        return found
+
+    def search(self, stretches: list[str]) -> list[bytes | None]:
+        """Ids (as bytes) on the best path through each stretch, the longest stretch first.
+
+        None where a character is no piece."""
+        sizes = np.array([len(s) for s in stretches], np.int64)
+        text = np.frombuffer("".join(stretches).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        starts = np.cumsum(sizes) - sizes
+        # Boundaries lie between characters, one more than these in each stretch.
+        bounds = starts + np.arange(len(sizes))
+        best = np.full(len(text) + len(sizes), -math.inf)
+        best[bounds] = 0
+        taken, ids = np.zeros(len(best), np.int64), np.full(len(best), -1, np.int32)
+        for at in range(sizes.max(initial=0)):
+            lanes = np.arange(np.searchsorted(-sizes, -at, "left"))
+            nodes = np.zeros(len(lanes), np.uint64)
+            for length in range(1, self.longest + 1):
+                lanes = lanes[:np.searchsorted(lanes, np.searchsorted(-sizes, -(at + length), "right"))]
+                found = self.step(nodes[:len(lanes)], text[starts[lanes] + (at + length - 1)])
+                going = np.flatnonzero(found)
+                if not len(going):
+                    break
+                lanes, found = lanes[going], found[going]
+                nodes = found.astype(np.uint64)
+                whole = np.flatnonzero(self.ids[found] >= 0)
+                ends = bounds[lanes[whole]] + (at + length)
+                gains = best[ends - length] + self.scores[found[whole]]
+                better = gains > best[ends]
+                ends = ends[better]
+                best[ends], taken[ends], ids[ends] = gains[better], length, self.ids[found[whole[better]]]
+        # Follow all paths back from their ends, and keep the ids that they pass.
+        passed = np.zeros(len(best), bool)
+        single = self.ids[self.step(np.zeros(len(text), np.uint64), text)] >= 0
+        complete = np.logical_and.reduceat(single, starts) if len(sizes) else np.zeros(0, bool)
+        ends = (bounds + sizes)[complete]
+        while len(ends):
+            passed[ends] = True
+            ends = ends - taken[ends]
+            ends = ends[best[ends] < 0]
+        counts = np.append(0, np.cumsum(passed))
+        flat = ids[passed].tobytes()
+        first, last = 4 * counts[bounds], 4 * counts[bounds + sizes + 1]
+        return [flat[a:b] if c else None for a, b, c in zip(first.tolist(), last.tolist(), complete.tolist())]
+
+
 class PieceModel(dict):
     """A vocabulary with encoder and decoder; the mapping itself remembers the
     ids (as bytes) of stretches already encoded.
@@ -43,7 +135,6 @@ class PieceModel(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
-        self.older: dict[str, bytes] = {}
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         self.surface = [processor.id_to_piece(i) for i in ids]
@@ -64,6 +155,11 @@ class PieceModel(dict):
         for value, i in self.byte_ids.items():
             self.output[i] = bytes([value])
 
+        self.trie = Trie(self.pieces)
+        # Paths also meet on both sides of a line feed, if no piece has one.
+        feed = "" if any("\n" in p for p in self.pieces) else "\n"
+        self.stretch = re.compile(f"{SPACE}*[^{SPACE}{feed}]+|{SPACE}+" + f"|{feed}" * bool(feed))
+
     def stream(self, chunks: Iterable[str]) -> Iterator[int]:
         """Ids of a text that arrives in chunks, each as soon as it is certain.
 
@@ -118,28 +214,28 @@ class PieceModel(dict):
             end = start
         return found[::-1]
 
-    def __missing__(self, stretch: str) -> bytes:
-        found = self.older.get(stretch)
-        if found is None:
-            # In chunks, since the search copies what lies ahead whenever it hands out ids.
-            chunks = [stretch[i:i + CHUNK_CHARS] for i in range(0, len(stretch), CHUNK_CHARS)]
-            found = np.fromiter(self.stream(chunks), np.int32).tobytes()
-        if len(stretch) <= 64:
-            if len(self) >= REMEMBERED:
-                self.older = dict(self)
-                self.clear()
-            self[stretch] = found
-        return found
+    def _search(self, stretch: str) -> bytes:
+        # In chunks, since the search copies what lies ahead whenever it hands out ids.
+        chunks = [stretch[i:i + CHUNK_CHARS] for i in range(0, len(stretch), CHUNK_CHARS)]
+        return np.fromiter(self.stream(chunks), np.int32).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text.  A space is put before it; an own U+2581 is spelled in bytes."""
-        if not text:
-            return np.zeros(0, np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text.  A space is put before it; an own U+2581 is spelled in bytes."""
         marker = np.array([self.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
-        found = []
-        for k, part in enumerate((" " + text).split(SPACE)):
-            found += [marker] * (k > 0) + [self[s] for s in _STRETCH.findall(part.replace(" ", SPACE))]
-        return np.frombuffer(b"".join(found), np.int32)
+        cut = [[self.stretch.findall(part.replace(" ", SPACE)) for part in (" " + text).split(SPACE)] if text else []
+               for text in texts]
+        if len(self) > REMEMBERED:
+            self.clear()
+        new = {stretch for parts in cut for part in parts for stretch in part if stretch not in self}
+        short = sorted((s for s in new if len(s) <= SHORT), key=len, reverse=True)
+        self.update(zip(short, self.trie.search(short)))
+        self.update((s, self._search(s)) for s in new if s not in self or self[s] is None)
+        found = [np.frombuffer(marker.join(b"".join(map(self.__getitem__, part)) for part in parts), np.int32)
+                 for parts in cut]
+        for stretch in new:
+            if len(stretch) > SHORT:
+                del self[stretch]
+        return found
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids; bytes that are not UTF-8 become U+FFFD."""
@@ -163,7 +259,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
         for batch in source:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                ids = [pieces.encode(t.as_py() or "") for t in part.column(text)]
+                ids = pieces.encode([t or "" for t in part.column(text).to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, list_array(ids, pa.int32())],
                                                  names=[*part.schema.names, "token_ids"])
 
