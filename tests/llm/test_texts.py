@@ -140,8 +140,9 @@ def test_tokens_decode_to_the_same_text(spark, sf001, model_file):
 
 
 def test_ids_are_those_of_the_streaming_search(spark, model_file):
-    """Stretches that are searched together, alone or from memory have the same ids."""
+    """Stretches that are searched together, alone or from memory have the same ids, on a best path."""
     model = pieces.PieceModel(pieces.read_model(spark, model_file))
+    spelled_in_bytes = set(model.byte_ids.values())
     rng = random.Random(4)
     letters = "etaoinsrhldETAé.,;\n\n    0123日\t"
     texts = ["".join(rng.choice(letters) for _ in range(rng.choice([1, 3, 30, 300]))) for _ in range(300)]
@@ -149,5 +150,7 @@ def test_ids_are_those_of_the_streaming_search(spark, model_file):
     for batch in (texts[:100], texts, texts[::-1]):
         for text, ids in zip(batch, model.encode(batch)):
             spelled = pieces.SPACE + text.replace(" ", pieces.SPACE) if text else ""
-            assert ids.tolist() == list(model.stream([spelled]))
+            assert ids.tolist() == [i for s in model.stretch.findall(spelled) for i in model.stream([s])]
+            score = sum(model.fallback if i in spelled_in_bytes else model.pieces[model.surface[i]][0] for i in ids.tolist())
+            assert abs(score - whole_viterbi(model, spelled)) < 1e-6
     assert model.trie.search([]) == []
