@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendaflow.operators import forecast, migration
+from vendaflow.operators import affinities, cohorts, forecast, migration, revisions
 from vendaflow.operators import metrics as M
 from vendaflow.operators import rfm as R
 from vendaflow.operators import segments as S
@@ -135,3 +135,18 @@ def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repurchase_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's chance to buy again within 90 days, and whether it did."""
     return forecast.repurchase_forecast(_sales(spark, tables_dir))
+
+
+def client_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clients of each month's newcomers still buy in later months."""
+    return cohorts.client_cohorts(_sales(spark, tables_dir))
+
+
+def metrics_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly metrics as they stood after each month of loading."""
+    return revisions.metrics_revisions(_sales(spark, tables_dir))
+
+
+def product_affinities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that are bought together more often than by chance."""
+    return affinities.product_affinities(_sales(spark, tables_dir))
