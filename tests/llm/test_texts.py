@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from vendaflow.llm import decontaminate, pieces, warc
 
@@ -48,6 +49,14 @@ def test_verbatim_copies_of_any_item_are_found(spark):
         (k, k) for k in range(len(items))}
 
 
+def test_items_of_few_words_drop_nothing(spark):
+    docs = spark.createDataFrame([(1, "a week in Paris and Rome"), (2, "the hills of the old town of Paris")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Paris"), (2, "hills of the old town")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.too_short) for r in decontaminate.find_benchmark_items(docs, items).collect()}
+    assert found == {(1, 1, True), (2, 1, True), (2, 2, False)}
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [1]
+
+
 def test_numbers_may_coincide_or_part(spark):
     # Questions made up for the test.
     items = ["A box holds 3 red and 3 blue pens while another box holds nothing at all",
@@ -96,6 +105,20 @@ def test_archive_round_trip(spark, tmp_path):
     assert warc.read_archive(spark, str(tmp_path / "c")).count() == 0
 
 
+def test_many_files_are_read_by_many_tasks_whatever_the_ids(spark, tmp_path):
+    """One id far from all others leaves the shards of the others as they were."""
+    shards = {}
+    for outlier in (900, 10**18):
+        pages = spark.createDataFrame([(i, "u", f"{i} " * 100) for i in [*range(800), outlier]],
+                                      "page_id long, url string, html string")
+        folder = str(tmp_path / str(outlier))
+        shards[outlier] = warc.write_archive(pages, folder, shard_bytes=40_000).count()
+        read = warc.read_archive(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+        assert {r.page_id for r in read} == {*range(800), outlier} and len(read) == 801
+        assert len({r.task for r in read}) == shards[outlier]
+    assert shards[900] > 15 and abs(shards[10**18] - shards[900]) <= 1
+
+
 @pytest.fixture(scope="module")
 def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -189,13 +189,14 @@ def _agreeing(windows: Column) -> Column:
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
                          coverage: float = COVERAGE, run: int = RUN) -> DataFrame:
-    """Documents that hold a benchmark item: ``doc_id, item_id, matched_windows, coverage``.
+    """Documents that hold a benchmark item: ``doc_id, item_id, matched_windows, coverage, too_short``.
 
     A pair is returned if at least the given share of the item's template
     windows occurs in the document with consistent names, or if ``run``
     consecutive original words of the item do, whatever share of it they are.
     Of an item with fewer words all have to follow one another, so an item of
-    one word is found wherever that word is.  In scripts without spaces each
+    one word is found wherever that word is; ``too_short`` marks items of fewer
+    than ``window`` words, which say little about a document.  In scripts without spaces each
     letter counts as a word.  ``matched_windows`` and ``coverage`` are those of
     the kind of window with the larger share.  Texts without words match
     nothing.  Rows that repeat an id count as one document."""
@@ -221,14 +222,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "d
         F.count(F.when(kind, 1)).alias("matched_windows"))
     return (aligned.select("id", "item_id", "run", "total", F.explode(_agreeing(F.col("windows"))).alias("place"))
             .distinct().groupBy("id", "item_id")
-            .agg(F.greatest(share(verbatim), share(~verbatim)).alias("best"), F.bool_or(verbatim).alias("verbatim"))
+            .agg(F.greatest(share(verbatim), share(~verbatim)).alias("best"), F.bool_or(verbatim).alias("verbatim"),
+                 F.max("run").alias("words"))
             .filter(F.col("verbatim") | (F.col("best.coverage") >= coverage))
-            .select(F.col("id").alias("doc_id"), "item_id", "best.matched_windows", "best.coverage"))
+            .select(F.col("id").alias("doc_id"), "item_id", "best.matched_windows", "best.coverage",
+                    (F.col("words").between(1, window - 1)).alias("too_short")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item, all columns kept.
 
-    Rows with a null id cannot be told apart and stay."""
-    found = find_benchmark_items(docs, benchmark, doc_id, **options)
+    Items that are too short to tell documents apart drop none.  Rows with a null id cannot be told apart and stay."""
+    found = find_benchmark_items(docs, benchmark, doc_id, **options).filter("not too_short")
     return docs.join(found.select(F.col("doc_id").alias(doc_id)).distinct(), doc_id, "left_anti").select(docs.columns)

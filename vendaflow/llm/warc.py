@@ -120,20 +120,45 @@ def _write_shards(folder: str, file_bytes: int, level: int):
 
 
 def _shards(pages: DataFrame, size: Column, shard_bytes: int) -> tuple[DataFrame, Column, int]:
-    """Ranges of ids with their shard, the range of a row, and the number of shards."""
+    """Ranges of ids with their shard, the range of a row, and the number of shards.
+
+    Ids are counted in ranges of equal width.  A range that is too large for a shard and
+    holds a good part of all bytes, as with one id far from the others, is divided again."""
     low, high = pages.agg(F.min("id"), F.max("id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // MAX_RANGES))
-    place = F.coalesce(F.floor((F.col("id") - F.lit(low or 0)) / width), F.lit(-1)).cast("int")
-    # At most MAX_RANGES + 1 rows, whatever the number of pages.
-    ranges = pages.groupBy(place.alias("range")).agg(F.sum(size).alias("bytes")).orderBy("range").collect()
-    total, rows = 0, []
-    for r in ranges:
-        rows.append((r["range"], total // shard_bytes))
-        total += r["bytes"]
-    return (pages.sparkSession.createDataFrame(rows, "range int, shard long"), place,
+    total = pages.agg(F.sum(size)).first()[0] or 0
+    large = max(shard_bytes, total / 100)       # so fewer than a hundred ranges are divided at each depth
+    place, spans = F.lit(-1).cast("long"), 0
+
+    def divide(low: int, high: int) -> list[tuple[int, int]]:
+        """Numbers and bytes of the ranges from ``low`` to ``high``, in order."""
+        nonlocal place, spans
+        width, first = -(-(high - low + 1) // MAX_RANGES), spans * MAX_RANGES
+        spans += 1
+        number = F.lit(first) + F.call_function("div", F.col("id") - F.lit(low), F.lit(width))
+        inside = F.col("id").between(low, high)
+        place = F.when(inside, number).otherwise(place)
+        # At most MAX_RANGES rows, whatever the number of pages.
+        found = pages.filter(inside).groupBy(number.alias("range")).agg(F.sum(size).alias("bytes")).orderBy("range").collect()
+        ranges = []
+        for r in found:
+            begin = low + (r["range"] - first) * width
+            ranges += (divide(begin, min(high, begin + width - 1)) if r["bytes"] > large and width > 1
+                       else [(r["range"], r["bytes"])])
+        return ranges
+
+    filled, rows = pages.filter("id is null").agg(F.coalesce(F.sum(size), F.lit(0))).first()[0], [(-1, 0)]
+    for number, held in divide(low, high) if low is not None else []:
+        rows.append((number, filled // shard_bytes))
+        filled += held
+    return (pages.sparkSession.createDataFrame(rows, "range long, shard long"), place,
             len({shard for _, shard in rows}))
 
 
+def _one_file_a_task(manifest: DataFrame) -> DataFrame:
+    """Deal the names of files, a small table, to as many tasks as there are files."""
+    return manifest.coalesce(1).repartition(max(1, manifest.count()))
+
+
 def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", payload: str = "html",
                   *, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES, level: int = 4) -> DataFrame:
     """Write ``pages`` to ``folder``, which must be new and shared, and return the manifest.
@@ -176,7 +201,7 @@ def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url:
             yield batch
 
     manifest = f"{folder}/manifest"
-    (spark.read.schema(written.schema).parquet(reported).repartition("name")
+    (_one_file_a_task(spark.read.schema(written.schema).parquet(reported))
      .mapInArrow(publish, _MANIFEST).drop("temporary").write.parquet(manifest))
     files.delete_dir(f"{root}/_writing")
     return spark.read.parquet(manifest)
@@ -240,4 +265,4 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     manifest = spark.read.parquet(f"{folder}/manifest").select("name")
-    return manifest.repartition("name").mapInArrow(batches, ", ".join(columns))
+    return _one_file_a_task(manifest).mapInArrow(batches, ", ".join(columns))
