@@ -156,7 +156,7 @@ def _shards(pages: DataFrame, size: Column, shard_bytes: int) -> tuple[DataFrame
 
 def _one_file_a_task(manifest: DataFrame) -> DataFrame:
     """Deal the names of files, a small table, to as many tasks as there are files."""
-    return manifest.coalesce(1).repartition(max(1, manifest.count()))
+    return manifest.repartitionByRange(max(1, manifest.count()), "name")
 
 
 def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", payload: str = "html",
