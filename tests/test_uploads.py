@@ -137,3 +137,10 @@ def test_pending_uploads_against_sql(spark, request, folder):
     from tests.oracle import assert_same_rows
     path = request.getfixturevalue(folder)
     assert_same_rows(J.pending_uploads(spark, path), path, U.PENDING_UPLOADS_SQL)
+
+
+def test_message_names_the_missing_columns(spark):
+    missing = spark.createDataFrame([(["Order Number", "Form of payment"],), (["Client"],)], "missing array<string>")
+    assert [r[0] for r in missing.select(V.missing_columns_message(missing.missing)).collect()] == [
+        "As colunas [ Order Number, Form of payment] não foram encontradas no arquivo.",
+        "As colunas [ Client] não foram encontradas no arquivo."]
