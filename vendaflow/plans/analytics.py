@@ -10,10 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendaflow.operators import affinities, cohorts, forecast, migration, revisions
+from vendaflow.operators import affinities, cohorts, demand, forecast, migration, revisions, spellings
 from vendaflow.operators import metrics as M
 from vendaflow.operators import rfm as R
 from vendaflow.operators import segments as S
+from vendaflow.schemas import TENANT
 from vendaflow.session import materialize, work_dir
 from vendaflow.sinks.store import Store
 from vendaflow.sources.tables import read_table
@@ -150,3 +151,17 @@ def metrics_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_affinities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products that are bought together more often than by chance."""
     return affinities.product_affinities(_sales(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each product will be sold within 90 days, and how much was."""
+    return demand.demand_forecast(_sales(spark, tables_dir))
+
+
+def client_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names of clients with several spellings; sales under one name each are written beside it."""
+    sales = _sales(spark, tables_dir)
+    names = materialize(spellings.client_names(sales))
+    (spellings.with_main_names(sales, names).hint("rebalance", TENANT)
+     .write.partitionBy(TENANT).parquet(work_dir(spark, "sales-by-client")))
+    return names.where("n_names > 1").select(TENANT, "Client", "main_name", "n_lines")
