@@ -89,6 +89,22 @@ def test_unlike_members_of_a_bucket_are_all_compared(spark):
     assert found == {i: v[1] for i, v in brute_components(rows, 1, 60).items()}
 
 
+def test_texts_that_share_an_id_are_compared_one_by_one(spark):
+    texts = [t for _, t in invented_texts()]
+    ids = [i % 7 + 10 * (i % 3) for i in range(len(texts))]
+    by_row = brute_components(list(enumerate(texts)), 1, 60)
+    smallest = {}
+    for row, (_, root, _) in by_row.items():
+        smallest[root] = min(smallest.get(root, ids[row]), ids[row])
+    expected = [(ids[row], n, smallest[root]) for row, (n, root, _) in by_row.items()]
+    docs = spark.createDataFrame([(i, t, str(row)) for row, (i, t) in enumerate(zip(ids, texts, strict=True))], SCHEMA)
+    options = {"shingle_words": 1, "percent": 60, "bands": 60, "rows": 1}
+    found = label_near_duplicates(docs, **options).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == sorted(expected)
+    left = {int(r._id) for r in drop_near_duplicates(docs, **options).collect()}
+    assert left == {row for row, (i, _, component) in enumerate(expected) if i == component}
+
+
 def test_near_duplicates_are_dropped_with_all_columns(spark):
     rows = [(1, "a b c d e f g", "p"), (2, "A b c d e f g", "q"), (3, None, None), (None, "a b c d e f g", "r"),
             (None, None, "s")]

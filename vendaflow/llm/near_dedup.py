@@ -22,14 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaflow.llm.bitmap import build_bitmap, passes
-from vendaflow.llm.components import connected_components
 from vendaflow.llm.scratch import Scratch
 from vendaflow.llm.words import list_array, mix, shingles, text_blocks
+from vendaflow.operators.components import connected_components
 from vendaflow.session import materialize
 
 BANDS = 36
 ROWS_PER_BAND = 6
 TILE_SHINGLES = 1 << 19
+# What tells a shingle set from others: its size and a 128-bit digest.
+SET = ["n", "set_a", "set_b"]
+_DIGEST_SALT = mix(np.ones(1, np.uint64))
 
 
 class OnePermutation:
@@ -66,20 +69,29 @@ def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield shingles(words.hashes[words.bounds[i]:words.bounds[i + 1]], size)
 
 
+def _described(found: np.ndarray) -> tuple[int, int, int]:
+    """The values of ``SET`` for a shingle set."""
+    halves = np.array([found.sum(dtype=np.uint64), mix(found ^ _DIGEST_SALT).sum(dtype=np.uint64)], np.uint64)
+    return (len(found), *halves.view(np.int64).tolist())
+
+
+def _set_columns(described: list[tuple[int, int, int]]) -> list[pa.Array]:
+    return [pa.array(column) for column in np.array(described, np.int64).reshape(-1, 3).T.copy()]
+
+
 def signatures(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
     """Per row: set size, 128-bit digest of the set and its bucket keys.
 
-    ``docs`` has the columns ``id`` and ``text``; a text without words has an
-    empty set and no bucket."""
+    ``docs`` has the columns ``id``, ``text_hash`` and ``text``; a text without
+    words has an empty set and no bucket."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = OnePermutation(bands * rows)
         salt = mix(np.arange(bands, dtype=np.uint64) + np.uint64(1))
         for batch in source:
-            sizes, digests, keys = [], [], []
+            described, keys = [], []
             for found in _sets(batch.column("text"), shingle_words):
-                sizes.append(len(found))
-                digests.append((found.sum(dtype=np.uint64), mix(found ^ salt[0]).sum(dtype=np.uint64)))
+                described.append(_described(found))
                 if not len(found):
                     keys.append(found)
                     continue
@@ -88,30 +100,30 @@ def signatures(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> Da
                 for k in range(rows):
                     key = key * np.uint64(0xD6E8FEB86659FD93) + band[:, k]
                 keys.append(mix(key))
-            digest = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digest[:, 0].copy()),
-                 pa.array(digest[:, 1].copy()), list_array(keys)],
-                names=["id", "n", "set_a", "set_b", "keys"])
+                [batch.column("id"), batch.column("text_hash"), *_set_columns(described), list_array(keys)],
+                names=["id", "text_hash", *SET, "keys"])
 
-    return docs.select("id", "text").mapInArrow(
-        batches, "id long, n long, set_a long, set_b long, keys array<long>")
+    return docs.select("id", "text_hash", "text").mapInArrow(
+        batches, "id long, text_hash long, n long, set_a long, set_b long, keys array<long>")
 
 
 def _wanted_sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
-    """Shingle sets of the documents listed in ``ids``, and of few others."""
-    bitmap = build_bitmap(ids.select(F.xxhash64("id").alias("h")), "h")
+    """Shingle sets of the documents listed in ``ids``, and of few others.
+
+    An id may have several texts, so a set is told by its own digest."""
+    bitmap = build_bitmap(ids.select(F.xxhash64("doc").alias("h")), "h")
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             batch = batch.filter(pa.array(passes(bitmap, batch.column("h").to_numpy())))
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), list_array(list(_sets(batch.column("text"), shingle_words)))],
-                    names=["id", "hashes"])
+                sets = list(_sets(batch.column("text"), shingle_words))
+                yield pa.RecordBatch.from_arrays([*_set_columns(list(map(_described, sets))), list_array(sets)],
+                                                 names=[*SET, "hashes"])
 
-    return (docs.filter("id is not null").select("id", "text", F.xxhash64("id").alias("h"))
-            .mapInArrow(batches, "id long, hashes array<long>"))
+    return (docs.filter("id is not null").select("text", F.xxhash64("id").alias("h"))
+            .mapInArrow(batches, "n long, set_a long, set_b long, hashes array<long>"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -125,17 +137,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _linked(docs: DataFrame, classes: DataFrame, scratch: Scratch, shingle_words: int,
             percent: int) -> DataFrame | None:
-    """``(id, root)`` over class representatives; None if no bucket is shared."""
-    entries = classes.select("id", "n", F.explode("keys").alias("key"))
+    """``(id, root)`` over the numbers of classes; None if no bucket is shared."""
+    entries = classes.select("id", "doc", "n", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     crowded = scratch.keep(entries.join(shared, "key"))
     if crowded.isEmpty():
         return None
-    sets = scratch.keep(_wanted_sets(docs, crowded.select("id").distinct(), shingle_words)
-                        .dropDuplicates(["id"]).join(classes.select("id", "keys"), "id"))
+    sets = scratch.keep(_wanted_sets(docs, crowded.select("doc").distinct(), shingle_words).dropDuplicates(SET)
+                        .join(classes.select(*SET, "id", "keys"), SET).select("id", "hashes", "keys"))
     # The member that meets most others is the likeliest original of its copies.
     weight = crowded.groupBy("id").agg(F.sum("size").alias("weight"))
-    members = scratch.keep(crowded.drop("size").join(weight, "id"))
+    members = scratch.keep(crowded.drop("size", "doc").join(weight, "id"))
     centres = (members.groupBy("key")
                .agg(F.max(F.struct("weight", (-F.col("id")).alias("order"), "id", "n")).alias("c"))
                .select("key", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n")))
@@ -144,7 +156,7 @@ def _linked(docs: DataFrame, classes: DataFrame, scratch: Scratch, shingle_words
                     & (100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n")))
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
     links = scratch.keep(_confirmed(star, sets, percent))
-    roots = connected_components(links, scratch)
+    roots = connected_components(links, scratch.keep)
     rest = (members.join(centres, "key").filter("id <> centre").select("key", "id", "n")
             .join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
     split = (rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
@@ -154,7 +166,7 @@ def _linked(docs: DataFrame, classes: DataFrame, scratch: Scratch, shingle_words
     if more.isEmpty():
         return roots
     return connected_components(
-        more.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))), scratch)
+        more.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))), scratch.keep)
 
 
 def _links_between_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -196,6 +208,30 @@ def _links_between_components(members: DataFrame, sets: DataFrame, percent: int)
     return tiles.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
 
 
+def _labelled(docs: DataFrame, doc_id: str, text: str, shingle_words: int, percent: int, bands: int,
+              rows: int) -> DataFrame:
+    """The columns of ``label_near_duplicates`` and a hash of each row's text."""
+    plain = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    plain = plain.withColumn("text_hash", F.xxhash64("text"))
+    with Scratch(docs.sparkSession, "near-duplicates") as scratch:
+        signed = scratch.keep(signatures(plain, shingle_words, bands, rows))
+        # Numbered, since a document's id may occur with several texts.
+        classes = scratch.keep(
+            signed.filter("n > 0").groupBy(*SET).agg(F.min("id").alias("doc"), F.first("keys").alias("keys"))
+            .withColumn("id", F.monotonically_increasing_id()))
+        roots = _linked(plain, classes.filter("doc is not null"), scratch, shingle_words, percent)
+        named = classes.select(*SET, "id", F.col("doc").alias("component_id"))
+        if roots is not None:
+            named = named.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).drop("id")
+            smallest = named.groupBy("root").agg(F.min("component_id").alias("component_id"))
+            named = named.drop("component_id").join(smallest, "root")
+        labelled = (signed.select("id", "text_hash", *SET).join(named.select(*SET, "component_id"), SET, "left")
+                    .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
+                            F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id"))
+                            .alias("component_id"), "text_hash"))
+        return materialize(labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
 def label_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *,
                           shingle_words: int = 5, percent: int = 80, bands: int = BANDS,
                           rows: int = ROWS_PER_BAND) -> DataFrame:
@@ -204,33 +240,24 @@ def label_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Two texts are linked when their shingle sets share at least ``percent`` per
     cent of their union.  ``component_id`` is the smallest id reachable over
     links, and the row that carries it is kept.  Texts without words (null and
-    empty ones too) are linked with nothing.  A row with a null id gets the
-    component of equal sets, and is kept only if no other row has that set.
+    empty ones too) are linked with nothing.  Different texts under one id are
+    compared like those of different ids, and each row has its own result.  A row
+    with a null id gets the component of equal sets, and is kept only if no other
+    row has that set.
     With 36 bands of 6 values, a pair at 80 per cent shares no bucket with a
     chance of about 2 in 100,000, and a closer one with less."""
-    plain = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    with Scratch(docs.sparkSession, "near-duplicates") as scratch:
-        signed = scratch.keep(signatures(plain, shingle_words, bands, rows))
-        classes = scratch.keep(
-            signed.filter("n > 0").groupBy("set_a", "set_b", "n")
-            .agg(F.min("id").alias("id"), F.first("keys").alias("keys")))
-        roots = _linked(plain, classes.filter("id is not null"), scratch, shingle_words, percent)
-        named = classes.select("set_a", "set_b", "n", "id")
-        named = (named.withColumn("component_id", F.col("id")) if roots is None else
-                 named.join(roots, "id", "left").withColumn("component_id", F.coalesce("root", "id")))
-        labelled = (signed.select("id", "n", "set_a", "set_b")
-                    .join(named.select("set_a", "set_b", "n", "component_id"), ["set_a", "set_b", "n"], "left")
-                    .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-                            F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id"))
-                            .alias("component_id")))
-        return materialize(labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return (_labelled(docs, doc_id, text, shingle_words, percent, bands, rows)
+            .select("doc_id", "n_shingles", "component_id", "kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, shingle_words: int = 5,
+                         percent: int = 80, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, all columns kept.
 
     Rows that repeat the id which stays are left as they are; remove exact
     duplicates first.  Rows with a null id stay."""
-    labelled = label_near_duplicates(docs, doc_id, text, **options)
-    dropped = labelled.filter("not kept").select(F.col("doc_id").alias(doc_id))
-    return docs.join(dropped, doc_id, "left_anti").select(docs.columns)
+    labelled = _labelled(docs, doc_id, text, shingle_words, percent, bands, rows)
+    dropped = labelled.filter("not kept").select(F.col("doc_id").alias("_dropped"), F.col("text_hash").alias("_dropped_text"))
+    same = ((docs[doc_id] == dropped["_dropped"])
+            & (F.xxhash64(docs[text].cast("string")) == dropped["_dropped_text"]))
+    return docs.join(dropped, same, "left_anti")
