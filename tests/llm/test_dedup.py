@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from vendaflow.llm.exact_dedup import drop_duplicates, label_duplicates
+from vendaflow.llm.exact_dedup import _mark_repeatable, drop_duplicates, label_duplicates
 from vendaflow.llm.near_dedup import drop_near_duplicates, label_near_duplicates
 
 SCHEMA = "doc_id long, text string, _id string"
@@ -133,3 +133,12 @@ def test_exact_duplicates_equal_grouping(spark):
     assert sorted(r.doc_id or 0 for r in left) == [0, 3, 4, 5, 7, 8, 9]
     assert drop_duplicates(docs.filter("doc_id < 9")).columns == docs.columns
     assert label_duplicates(docs.limit(0)).count() == 0 and drop_duplicates(docs.limit(0)).count() == 0
+
+
+def test_unique_texts_are_not_moved(spark):
+    docs = spark.createDataFrame([(i, f"text {i * i}", "x") for i in range(300)] + [(900, "text 4", "y")], SCHEMA)
+    left = drop_duplicates(docs)
+    assert sorted(r.doc_id for r in left.collect()) == [i for i in range(300) if i != 2] + [900]
+    # All lengths and beginnings that occur once stay in the first part of the union.
+    marked = _mark_repeatable(docs, "text")
+    assert marked.filter("possible").count() < 30 and marked.filter("possible and text = 'text 4'").count() == 2

@@ -36,6 +36,14 @@ def test_every_url_gets_the_longest_rule(spark, sf01):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_rules_of_many_shapes(spark):
+    hosts = [".".join("abcdefghijklmnopqrst"[:n]) + ".net" for n in range(1, 21)]
+    rules = [(host + "/" + "x" * k, "block") for host in hosts for k in range(100)]
+    pages = spark.createDataFrame([(k, f"http://{hosts[k % 20]}/{'x' * k}y") for k in range(100)], "page_id long, url string")
+    found = judge_urls(pages, spark.createDataFrame(rules, "rule string, verdict string")).collect()
+    assert {r.page_id: r.rule for r in found} == {k: hosts[k % 20] + "/" + "x" * k for k in range(100)}
+
+
 def test_main_path_is_native(spark):
     pages = spark.createDataFrame([(1, "http://a.net/")], "page_id long, url string")
     plan = judge_urls(pages, spark.createDataFrame(RULES, "rule string, verdict string"))

@@ -9,14 +9,12 @@ hits.  Only built-in functions are used."""
 
 from __future__ import annotations
 
-from functools import reduce
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LANES = 4
-KEYS_PER_BLOCK = 16
-MAX_BLOCKS = 1 << 16   # 2 MB of filter at most, whatever the number of rules
+from vendaflow.llm.bloom import bloom_blocks, filter_size, mark_possible
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -32,19 +30,6 @@ def url_path(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
-def _bits(key: str, blocks: int) -> list[Column]:
-    """The block of a key and its bit in each lane."""
-    return [F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"),
-            *(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(`{key}`, {lane + 1}), 64) as int))").alias(f"bit{lane}")
-              for lane in range(LANES))]
-
-
-def bloom_blocks(keys: DataFrame, key: str, blocks: int) -> DataFrame:
-    """The filter as a table: one row per block that has bits."""
-    return (keys.select(*_bits(key, blocks)).groupBy("block")
-            .agg(*(F.bit_or(f"bit{lane}").alias(f"lane{lane}") for lane in range(LANES))))
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
 
@@ -59,18 +44,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
               .withColumn("path_chars", F.length("rule") - F.length(F.substring_index("rule", "/", 1))))
     pages = pages.withColumns({"host": url_host(url), "path": url_path(url)}).drop("rule", "verdict")
     # Labels and path lengths of a URL are bounded, and so are their pairs.
-    shapes = [tuple(r) for r in listed.select("labels", "path_chars").distinct().collect()]
+    shapes = [r.asDict() for r in listed.select("labels", "path_chars").distinct().collect()]
     if not shapes:
         return pages.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
-    blocks = min(MAX_BLOCKS, max(1, listed.count() // KEYS_PER_BLOCK))
-    keys = F.array(*(F.when(F.length("path") >= chars, F.concat(
-        F.substring_index("host", ".", -labels), F.substring("path", 1, chars))) for labels, chars in shapes))
+    blocks = filter_size(listed.count())
+    # One list of shapes, so the plan does not grow with their number.
+    fitting = F.filter(F.from_json(F.lit(json.dumps(shapes)), "array<struct<labels int, path_chars int>>"),
+                       lambda shape: F.length("path") >= shape.path_chars)
+    keys = F.transform(fitting, lambda shape: F.concat(
+        F.call_function("substring_index", F.col("host"), F.lit("."), -shape.labels),
+        F.substring("path", F.lit(1), shape.path_chars)))
     probes = (pages.select("host", "path").distinct()
-              .select("host", "path", F.explode(F.array_distinct(keys)).alias("rule")).filter("rule is not null"))
-    possible = (probes.select("host", "path", "rule", *_bits("rule", blocks))
-                .join(F.broadcast(bloom_blocks(listed, "rule", blocks)), "block")
-                .filter(reduce(Column.__and__, (F.col(f"lane{i}").bitwiseAND(F.col(f"bit{i}")) != 0
-                                                for i in range(LANES)))))
+              .select("host", "path", F.explode(F.array_distinct(keys)).alias("rule")))
+    possible = mark_possible(probes, "rule", bloom_blocks(listed, "rule", blocks), blocks).filter("possible")
     verdicts = (possible.select("host", "path", "rule").join(listed.select("rule", "verdict"), "rule")
                 .groupBy("host", "path")
                 .agg(F.max(F.struct(F.length("rule").alias("size"), "rule", "verdict")).alias("hit"))
