@@ -1,9 +1,11 @@
 """Loads that repeat an earlier one, and sales without what they repeat.
 
-A load is what one file brought in for a tenant.  If nine tenths of its items
-are also in another load, then of its rarest tenth and one more item at least
-one is.  So only these few items are looked up to find candidate pairs, however
-often the common items occur; the candidates are then counted in full."""
+A load is what one file brought in for a tenant.  Hashes of the items show which
+loads share none with another; these repeat nothing and are set aside first.  If
+nine tenths of a load's items are also in another load, then of its rarest tenth
+and one more item at least one is.  So only these few items are looked up to find
+candidate pairs, however often the common items occur; the candidates are then
+counted in full."""
 
 from __future__ import annotations
 
@@ -17,6 +19,10 @@ from vendaflow.session import materialize
 ITEM = ["CompanyCode", "OrderNumber", "Product", "Amount"]
 LOAD = [TENANT, "file_id"]
 
+# Lists of more loads (some 20 bytes each) are joined by a shuffle instead of
+# being sent to every task.
+BROADCAST_MAX_LOADS = 500_000
+
 
 def _same_item(left: str, right: str):
     same = F.col(f"{left}.{TENANT}") == F.col(f"{right}.{TENANT}")
@@ -25,8 +31,29 @@ def _same_item(left: str, right: str):
     return same
 
 
+def _listed(loads: DataFrame) -> DataFrame:
+    """``loads`` for joins with the sales, which are then not shuffled if the loads are few."""
+    loads = materialize(loads)
+    return F.broadcast(loads) if loads.count() <= BROADCAST_MAX_LOADS else loads
+
+
+def sharing_loads(sales: DataFrame) -> DataFrame:
+    """Loads with an item that another load of the tenant has too.
+
+    Equal items have equal hashes, so none is missed; unlike items with the same
+    hash can only list a load too many.  A load is left out if all its lines have
+    hashes that occur in no other load."""
+    hashes = (sales.groupBy(TENANT, F.xxhash64(*ITEM).alias("_hash"))
+              .agg(F.min("file_id").alias("file_id"), F.max("file_id").alias("_last"), F.count("file_id").alias("n")))
+    alone = hashes.where(F.col("file_id") == F.col("_last")).groupBy(*LOAD).agg(F.sum("n").alias("n_alone"))
+    lines = sales.groupBy(*LOAD).agg(F.count(F.lit(1)).alias("n_lines"))
+    return (lines.join(alone, LOAD, "left")
+            .where(F.coalesce("n_alone", F.lit(0)) < F.col("n_lines")).select(*LOAD))
+
+
 def load_items(sales: DataFrame) -> DataFrame:
-    """Distinct items of every load with their lines, and the load's time and size."""
+    """Distinct items of every load that shares any, with their lines, and the load's time and size."""
+    sales = sales.join(_listed(sharing_loads(sales)), LOAD, "left_semi")
     items = materialize(sales.groupBy(*LOAD, *ITEM).agg(
         F.count(F.lit(1)).alias("n_lines"), money_sum("Total").alias("total"), F.min("loaded_at").alias("_at")))
     loads = items.groupBy(*LOAD).agg(F.min("_at").alias("loaded_at"), F.count(F.lit(1)).alias("n_items"),
@@ -67,5 +94,7 @@ def repeated_loads(repeated: DataFrame) -> DataFrame:
 
 def without_repeated(sales: DataFrame, repeated: DataFrame) -> DataFrame:
     """``sales`` without the lines that repeat an earlier load."""
-    return sales.alias("s").join(
+    loads = _listed(repeated.select(*LOAD).distinct())
+    kept = sales.join(loads, LOAD, "left_semi").alias("s").join(
         repeated.alias("r"), _same_item("s", "r") & (F.col("s.file_id") == F.col("r.file_id")), "left_anti")
+    return sales.join(loads, LOAD, "left_anti").unionByName(kept.select(*sales.columns))
